@@ -26,6 +26,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from larder.functions.geo import EARTH_RADIUS_M, haversine_m
 
@@ -137,8 +138,10 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, *, positive_only: bool =
     cand = cand.where(F.col("distance_m") <= F.col("bound_m") * (1 + _PAD) + _PAD)
     if positive_only:
         cand = cand.where(F.col("distance_m") > 0)
-    best = cand.groupBy("qid").agg(F.min("distance_m").alias("best_m"))
-    return (cand.join(best, "qid")
+    # Candidates per query are bounded by the site density of a few cells, so
+    # a per-query window keeps the ties without re-running the search.
+    best = F.min("distance_m").over(Window.partitionBy("qid"))
+    return (cand.withColumn("best_m", best)
             .where(F.col("distance_m") == F.col("best_m"))
             .select("qid", "sid", "distance_m"))
 
