@@ -78,8 +78,8 @@ def search_steps(events: DataFrame, facts: DataFrame) -> DataFrame:
     lo = F.least("first_search", "first_view")
     hi = F.greatest("first_search", "first_view")
     between = joined.where((F.col("k") >= lo) & (F.col("k") < hi))
-    gaps = between.groupBy("sid").agg(F.count(F.lit(1)).alias("gap"))
-    return (both.join(gaps, "sid", "left")
+    gaps = between.groupBy(F.col("sid").alias("gsid")).agg(F.count(F.lit(1)).alias("gap"))
+    return (both.join(gaps, both["sid"].eqNullSafe(gaps["gsid"]), "left")
             .select(F.col("sid").alias("session_id"),
                     F.to_date("first_view.ts").alias("activity_date"),
                     (F.coalesce("gap", F.lit(0)) *
