@@ -12,6 +12,9 @@ all rows would put that tenth on a single executor.  Instead:
    later partition, so at most one offset per partition is needed; offsets are
    a table of at most ``numPartitions`` rows, broadcast and added back.
 
+The numbered layout is checkpointed (reliably, in ``spark.checkpoint.dir``)
+between steps 2 and 3 so offsets and rows always come from the same layout.
+
 The result equals the window's numbering; rows that are equal in every order
 column are interchangeable.
 """
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from larder.session import work_root
+
 
 def _local_numbers(group: str):
     def number(batches):
@@ -71,7 +76,12 @@ def number_within(df: DataFrame, group: str, order: list[str], out: str = "seq",
     laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                               T.StructField("_local", T.LongType())])
-    local = laid.mapInPandas(_local_numbers(group), schema)
+    # The layout must be identical for the offsets and for the rows they fix:
+    # range bounds come from sampling, and an upstream shuffle need not
+    # replay rows in the same order.  A reliable checkpoint pins it (and lets a
+    # lost executor recover without re-sampling).
+    work_root(spark)
+    local = laid.mapInPandas(_local_numbers(group), schema).checkpoint(eager=True)
     # Per partition and group: rows held.  Only a partition's first group can
     # continue from earlier partitions, so the offset table has at most one
     # row per partition.

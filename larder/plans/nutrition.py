@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import clean_ingredient, food_key, food_qualifier, parse_grams
 from larder.sources.snapshots import write_snapshot
 from larder.sources.tables import Tables, as_tables
-from larder.session import work_root
+from larder.session import default_location
 
 # Recipes of the cookie nutrition report.
 COOKIE_RECIPES = (
@@ -89,7 +89,7 @@ def unmatched_ingredients(spark: SparkSession, source) -> DataFrame:
 def load_recipe_ingredients(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Flattened, cleaned ingredient table (one row per list element), written as a snapshot."""
     t = as_tables(spark, source)
-    out = output or f"{work_root(spark)}/tables/recipe_ingredients"
+    out = output or default_location(spark, "tables", "recipe_ingredients", source)
     return write_snapshot(recipe_elements(t.recipe), out)
 
 
@@ -106,7 +106,7 @@ def parsed_nutrition(nutrition: DataFrame) -> DataFrame:
 def load_nutrition(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Parsed nutrition table; rows whose fat text is unreadable go to a quarantine table."""
     t = as_tables(spark, source)
-    out = output or f"{work_root(spark)}/tables/nutrition"
+    out = output or default_location(spark, "tables", "nutrition", source)
     parsed = parsed_nutrition(t.nutrition)
     write_snapshot(parsed.where(~F.col("readable")).drop("readable"), f"{out}_quarantine")
     return write_snapshot(parsed.where(F.col("readable")).drop("readable", "total_fat"), out)
