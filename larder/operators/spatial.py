@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.functions.geo import EARTH_RADIUS_M, haversine_m
+from larder.operators.joins import checked_broadcast
 
 # Cell edge lengths in degrees, finest first; each divides 180 and 360.  The
 # last level is a single cell that contains the whole sphere.
@@ -98,7 +99,8 @@ def _level_for(radius_deg: Column) -> Column:
     return expr
 
 
-def nearest_sites(queries: DataFrame, sites: DataFrame, *, positive_only: bool = False) -> DataFrame:
+def nearest_sites(queries: DataFrame, sites: DataFrame, *, positive_only: bool = False,
+                  small_sites: bool = False) -> DataFrame:
     """All sites at the minimum great-circle distance from each query point.
 
     ``queries``: columns ``qid, lat, lon``; ``sites``: ``sid, lat, lon``.  Both
@@ -106,14 +108,22 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, *, positive_only: bool =
     pass distinct points).  With ``positive_only`` a site at distance 0 from
     the query is ignored.  Returns ``qid, sid, distance_m``; several rows per
     query when sites tie.  Queries without any eligible site are absent.
+
+    With ``small_sites`` the per-cell site tables are broadcast after a row
+    count check (see ``checked_broadcast``), so the query side is never
+    shuffled for the search.
     """
     site_cells = _site_cells(sites.select("sid", "lat", "lon"))
+    if small_sites:
+        site_cells = checked_broadcast(site_cells)
 
     # Phase 1: an upper bound from two representatives of the query's own cell
     # at each level; the single world cell guarantees one exists.
     reps = (site_cells.groupBy("level", "ilat", "ilon")
             .agg(F.min(F.struct("lat", "lon", "sid")).alias("r1"),
                  F.max(F.struct("lat", "lon", "sid")).alias("r2")))
+    if small_sites:
+        reps = checked_broadcast(reps)
     q_cells = _site_cells(queries.select("qid", "lat", "lon"))
     probe = q_cells.join(reps, ["level", "ilat", "ilon"])
     d1 = haversine_m("lat", "lon", "r1.lat", "r1.lon")

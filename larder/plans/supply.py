@@ -25,6 +25,7 @@ from larder.functions.geo import METRES_PER_MILE, haversine_m, round_half_away,
 from larder.functions.text import normalize_key
 from larder.operators.geocode import geocode, gazetteer, unique_city_points
 from larder.operators.graph import connected_components
+from larder.operators.joins import checked_broadcast
 from larder.operators.spatial import nearest_sites, pairs_within
 from larder.sources.tables import Tables, as_tables
 
@@ -112,11 +113,14 @@ def _nearest_per_customer(t: Tables) -> DataFrame:
     points = (cand.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
               .select("lat", "lon").distinct()
               .withColumn("qid", F.struct("lat", "lon")))
-    nn = (nearest_sites(points, sites)
+    # Sites are distinct supplier points and queries distinct customer points,
+    # both subsets of the fixed gazetteer, so the per-point answers are small
+    # and are broadcast (after a size check) to the customer rows.
+    nn = (nearest_sites(points, sites, small_sites=True)
           .groupBy("qid").agg(F.min(F.struct("distance_m", "sid")).alias("nn"))
           .select(F.col("qid.lat").alias("lat"), F.col("qid.lon").alias("lon"),
                   F.col("nn.distance_m").alias("distance_m"), F.col("nn.sid").alias("sid")))
-    rows = cand.join(nn, ["lat", "lon"], "left")
+    rows = cand.join(checked_broadcast(nn), ["lat", "lon"], "left")
     ordered = F.struct(F.col("distance_m").isNull().alias("n"), F.col("distance_m").alias("d"))
     best = (rows.groupBy("customer_id")
             .agg(F.min(F.struct(ordered.alias("k"), F.col("sid"))).alias("w"),
@@ -198,7 +202,7 @@ def nearest_supplier_by_city(spark: SparkSession, source) -> DataFrame:
              .groupBy("lat", "lon").agg(F.min("supplier_id").alias("sid")))
     cities = gazetteer(t.us_cities).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     points = cities.select("lat", "lon").distinct().withColumn("qid", F.struct("lat", "lon"))
-    nn = (nearest_sites(points, sites)
+    nn = (nearest_sites(points, sites, small_sites=True)
           .groupBy("qid").agg(F.min(F.struct("distance_m", "sid")).alias("nn"))
           .select(F.col("qid.lat").alias("lat"), F.col("qid.lon").alias("lon"), "nn.*"))
     return (cities.join(nn, ["lat", "lon"])
@@ -227,7 +231,7 @@ def _backup_pairs(t: Tables) -> DataFrame:
     # Nearest other point at a positive distance, all tied points kept.
     nn = nearest_sites(points.select(F.col("pid").alias("qid"), "lat", "lon"),
                        points.select(F.col("pid").alias("sid"), "lat", "lon"),
-                       positive_only=True)
+                       positive_only=True, small_sites=True)
     main = located.select("supplier_id", "supplier_name", F.col("location").alias("location_main"),
                           F.struct("lat", "lon").alias("qid"))
     # A supplier with several points keeps only the points reaching its overall minimum.
