@@ -1,4 +1,4 @@
-"""Text cleaning expressions used to match typed values against reference data."""
+"""Text cleaning expressions used to match typed values against lookup tables."""
 
 from __future__ import annotations
 

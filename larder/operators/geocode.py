@@ -1,6 +1,6 @@
 """Attach gazetteer points to typed addresses.
 
-The gazetteer (``us_cities``) is a fixed reference table, so its joins are
+The gazetteer (``us_cities``) is a fixed lookup table, so its joins are
 planned by Spark's size statistics: it is broadcast while small, and the same
 plan falls back to a shuffled join if it ever outgrows the threshold.  Typed
 city keys are heavily skewed (customers cluster in a few cities), which a

@@ -179,8 +179,7 @@ def session_length_histogram(spark: SparkSession, source) -> DataFrame:
         lb = F.when(F.col("length_seconds") >= b, F.lit(b)).otherwise(lb)
     counts = (_lengths(t).groupBy(lb.cast("long").alias("bucket_start_seconds"))
               .agg(F.count(F.lit(1)).alias("sessions")))
-    total = F.sum("sessions").over(Window.partitionBy())
-    # The bucket table has at most six rows, so the total is a tiny window.
+    total = counts.agg(F.sum("sessions")).scalar()
     return counts.withColumn("share", F.col("sessions") / total)
 
 

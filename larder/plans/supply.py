@@ -333,6 +333,15 @@ def _landmark_rows(cities: DataFrame, landmarks) -> DataFrame:
     return cities.where(F.array_contains(wanted, names))
 
 
+def _landmark_array(cities: DataFrame, landmarks, fields: dict):
+    """The named landmark rows as one array value, attached to every row as a
+    scalar subquery.  The array holds only gazetteer rows carrying the listed
+    names, so it stays a handful of entries; exploding it pairs each row with
+    every landmark row (a repeated entry gives two rows, a missing one none)."""
+    rows = _landmark_rows(cities, landmarks)
+    return rows.agg(F.collect_list(F.struct(*[c.alias(n) for n, c in fields.items()]))).scalar()
+
+
 def customer_landmark_distances(spark: SparkSession, source,
                                 landmarks=DEPOTS) -> DataFrame:
     """Miles from every located (customer, cleaned city, cleaned state) to each landmark row."""
@@ -343,13 +352,11 @@ def customer_landmark_distances(spark: SparkSession, source,
                     normalize_key("customer_state").alias("state_key"))
             .distinct()
             .join(u, ["city_key", "state_key"]))
-    lm = _landmark_rows(t.us_cities, landmarks).select(
-        F.col("city_name").alias("landmark_city"), F.col("state_abbr").alias("landmark_state"),
-        F.col("city_id").alias("landmark_city_id"),
-        F.col("geo_location.lat").alias("l_lat"), F.col("geo_location.lon").alias("l_lon"))
-    # The landmark list is a handful of named gazetteer rows (bounded by the
-    # gazetteer's duplicates of those names), so it is broadcast to every address.
-    return addr.crossJoin(F.broadcast(lm)).select(
+    lm = _landmark_array(t.us_cities, landmarks, {
+        "landmark_city": F.col("city_name"), "landmark_state": F.col("state_abbr"),
+        "landmark_city_id": F.col("city_id"),
+        "l_lat": F.col("geo_location.lat"), "l_lon": F.col("geo_location.lon")})
+    return addr.select("*", F.inline(lm)).select(
         "customer_id", F.col("city_key").alias("cleaned_city"),
         F.col("state_key").alias("cleaned_state"), "landmark_city", "landmark_state",
         "landmark_city_id", to_miles(haversine_m("lat", "lon", "l_lat", "l_lon")).alias("miles"))
@@ -383,13 +390,13 @@ def _affected_rows(t: Tables, areas=SERVICE_AREAS) -> DataFrame:
     base = (addr.join(details, "customer_id", "left")
             .join(clean_cities, ["cleaned_city", "cleaned_state"], "left")
             .join(prefs, "customer_id", "left"))
-    chicago = _landmark_rows(t.us_cities, [DEPOTS[0]]).select(
-        F.col("geo_location.lat").alias("c_lat"), F.col("geo_location.lon").alias("c_lon"))
-    gary = _landmark_rows(t.us_cities, [DEPOTS[1]]).select(
-        F.col("geo_location.lat").alias("g_lat"), F.col("geo_location.lon").alias("g_lon"))
-    # Each depot is one named gazetteer row (a repeated entry multiplies rows,
-    # a missing one empties the report, as the notice's SQL does).
-    return (base.crossJoin(F.broadcast(chicago)).crossJoin(F.broadcast(gary))
+    chicago = _landmark_array(t.us_cities, [DEPOTS[0]], {
+        "c_lat": F.col("geo_location.lat"), "c_lon": F.col("geo_location.lon")})
+    gary = _landmark_array(t.us_cities, [DEPOTS[1]], {
+        "g_lat": F.col("geo_location.lat"), "g_lon": F.col("geo_location.lon")})
+    # Every depot row pairs with every address row: a repeated depot entry
+    # multiplies rows and a missing one empties the report.
+    return (base.select("*", F.inline(chicago)).select("*", F.inline(gary))
             .select("customer_name", "cleaned_city", "cleaned_state", "food_pref_count",
                     round_half_away(to_miles(haversine_m("lat", "lon", "c_lat", "c_lon"))).alias("chicago_distance_miles"),
                     round_half_away(to_miles(haversine_m("lat", "lon", "g_lat", "g_lon"))).alias("gary_distance_miles")))

@@ -1,7 +1,7 @@
 """Declared schemas of the warehouse tables and a lazy table set.
 
 Every job reads its inputs with these schemas instead of inferring them, so a
-file that drifts from the contract fails at read time rather than producing
+file that drifts from the declared schema fails at read time rather than producing
 quietly different results.  Reads are plain Parquet scans: Catalyst prunes the
 columns a job does not use and pushes filters into the scan.
 """
