@@ -44,16 +44,33 @@ def with_event_fields(events: DataFrame, *, query: bool = False) -> DataFrame:
     return events.withColumns(cols)
 
 
+# Timestamps are zone-less wall-clock values; every expression below stays on
+# TIMESTAMP_NTZ so results do not depend on the session time zone (a cast to a
+# zoned timestamp would lose or gain an hour across daylight-saving changes).
+def _c(ts: "str | Column") -> Column:
+    return F.col(ts) if isinstance(ts, str) else ts
+
+
+def epoch_micros(ts: "str | Column") -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, built
+    from its wall-clock fields so no time zone is ever consulted."""
+    c = _c(ts)
+    whole = F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def epoch_seconds(ts: "str | Column") -> Column:
-    """Whole seconds since the epoch, truncated (zone-less timestamps read as UTC)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c.cast("timestamp")) / 1_000_000)
+    """Whole seconds since the epoch, truncated (so 0.9 s to 1.1 s differ by 1)."""
+    return F.floor(epoch_micros(ts) / 1_000_000)
 
 
-def hour_start(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+def hour_start(ts: "str | Column") -> Column:
+    """The timestamp truncated to its clock hour, as TIMESTAMP_NTZ."""
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def week_start(ts: str) -> Column:
+def week_start(ts: "str | Column") -> Column:
     """Monday of the ISO week."""
-    return F.to_date(F.date_trunc("week", F.col(ts)))
+    d = F.to_date(_c(ts))
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.functions.events import (KNOWN_EVENTS, details_variant, epoch_seconds,
+from larder.functions.events import (KNOWN_EVENTS, details_variant, epoch_micros, epoch_seconds,
                                      field_is_text, hour_start, week_start, with_event_fields)
 from larder.operators.sequence import number_within
 from larder.plans.nutrition import recipe_nutrition_all
@@ -326,8 +326,7 @@ def late_event_report(spark: SparkSession, source, allowed_delay_seconds: int =
     """Per day: distinct events, those received more than the allowed delay late, worst delay."""
     t = as_tables(spark, source)
     ev = t.website_activity.dropDuplicates(["event_id"])
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - \
-        F.unix_micros(F.col("event_timestamp").cast("timestamp"))
+    delay_us = epoch_micros("received_at") - epoch_micros("event_timestamp")
     return (ev.withColumn("delay_us", delay_us)
             .groupBy(F.to_date("event_timestamp").alias("activity_date"))
             .agg(F.count(F.lit(1)).alias("events"),

@@ -179,3 +179,14 @@ def test_far_customers_and_load_are_consistent(spark, sf001):
     assert far == {r.customer_id for r in ns if r.distance_in_miles is None or r.distance_in_miles > 50}
     load = supply.supplier_customer_load(spark, sf001).collect()
     assert sum(r.customers for r in load) == len(ns)
+
+
+def test_session_lengths_ignore_session_time_zone(spark, sf001):
+    utc = sorted(map(tuple, activity.daily_session_length(spark, sf001).collect()))
+    hours = sorted(map(tuple, activity.hourly_event_counts(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert sorted(map(tuple, activity.daily_session_length(spark, sf001).collect())) == utc
+        assert sorted(map(tuple, activity.hourly_event_counts(spark, sf001).collect())) == hours
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
