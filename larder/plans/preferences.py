@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import normalize_key
+from larder.operators.cooccurrence import itemset_counts
 from larder.operators.geocode import geocode
 from larder.operators.ranking import pivot_ranks, weighted_ranks
 from larder.sources.tables import Tables, as_tables
@@ -128,21 +129,38 @@ def tags_without_recipes(spark: SparkSession, source) -> DataFrame:
 def recipe_matches_per_customer(spark: SparkSession, source) -> DataFrame:
     """Distinct recipes carrying at least one of each customer's three preferred tags.
 
-    The count depends only on the customer's set of preferred tags, so it is
-    computed once per distinct set (bounded by the tag vocabulary, not by the
-    number of customers) and joined back to customers by that set.
+    By inclusion-exclusion, ``|R(a) u R(b) u R(c)| = sum of single counts -
+    sum of pair counts + triple count``, where ``R(t)`` is the set of recipes
+    listing tag text ``t``.  Those counts come from ``itemset_counts`` over the
+    recipes' tags restricted to the tag vocabulary, so the work follows the
+    recipe table once plus a small join per distinct preference set; no
+    customer is ever paired with recipes.
     """
     t = as_tables(spark, source)
     prefs = customer_preference_pivot(spark, t).withColumn(
         "prefs", F.array_sort(F.array_distinct(F.array_compact(
             F.array("preference_1", "preference_2", "preference_3")))))
+    vocab = t.recipe_tags.select(F.col("tag_property").alias("tag")).distinct()
+    recipe_sets = (recipe_tag_pairs(t.recipe).join(vocab, "tag", "left_semi")
+                   .groupBy("recipe_id").agg(F.collect_set("tag").alias("items")))
+    counts = itemset_counts(recipe_sets)
     sets = prefs.select("prefs").distinct()
-    members = sets.select("prefs", F.explode("prefs").alias("tag"))
-    pairs = recipe_tag_pairs(t.recipe).select("recipe_id", "tag")
-    counts = (members.join(pairs, "tag").select("prefs", "recipe_id").distinct()
-              .groupBy("prefs").agg(F.count(F.lit(1)).alias("matching_recipes")))
-    return (prefs.join(counts, "prefs", "left")
-            .select("customer_id", F.coalesce("matching_recipes", F.lit(0)).alias("matching_recipes")))
+    def term(positions, sign):
+        cols = [F.get(F.col("prefs"), i) for i in positions]
+        cols += [F.lit(None).cast("string")] * (3 - len(cols))
+        return F.struct(cols[0].alias("a"), cols[1].alias("b"), cols[2].alias("c"),
+                        F.lit(sign).alias("sign"), F.lit(max(positions) + 1).alias("need"))
+
+    combos = [((0,), 1), ((1,), 1), ((2,), 1), ((0, 1), -1), ((0, 2), -1), ((1, 2), -1), ((0, 1, 2), 1)]
+    terms = (sets.select("prefs", F.explode(F.array(*[term(c, s) for c, s in combos])).alias("t"))
+             .select("prefs", "t.*")
+             .where(F.size("prefs") >= F.col("need")))
+    keyed = terms.join(counts, terms["a"].eqNullSafe(counts["a"]) & terms["b"].eqNullSafe(counts["b"])
+                       & terms["c"].eqNullSafe(counts["c"]), "left")
+    per_set = keyed.groupBy("prefs").agg(
+        F.sum(F.col("sign") * F.coalesce(counts["n"], F.lit(0))).alias("matching_recipes"))
+    return (prefs.join(per_set, "prefs", "left")
+            .select("customer_id", F.coalesce("matching_recipes", F.lit(0)).cast("long").alias("matching_recipes")))
 
 
 def customer_survey_coverage(spark: SparkSession, source) -> DataFrame:
