@@ -15,4 +15,4 @@ Layout:
 * ``larder.streaming`` - Structured Streaming versions of the click-stream jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

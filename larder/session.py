@@ -71,16 +71,19 @@ def work_root(spark: SparkSession) -> str:
 def default_location(spark: SparkSession, kind: str, name: str, source) -> str:
     """Default folder for a job's table under the shared work root.
 
-    The folder is stable per (job, input folder), so reruns on the same input
-    replace or resume the same table while different inputs never mix.
-    Inputs given as in-memory frames get a fresh folder each time.
+    The folder is stable per (job, input folder, library version), so reruns
+    on the same input replace or resume the same table, different inputs never
+    mix, and streaming state written by another version of the code is never
+    resumed.  Inputs given as in-memory frames get a fresh folder each time.
     """
     import hashlib
     import uuid
 
+    from larder import __version__
+
     folder = getattr(source, "data_dir", source)
     if isinstance(folder, str):
         key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     else:
         key = uuid.uuid4().hex[:12]
-    return f"{work_root(spark)}/{kind}/{name}-{key}"
+    return f"{work_root(spark)}/{kind}/v{__version__}/{name}-{key}"
