@@ -32,11 +32,16 @@ from larder.sources.tables import Tables, as_tables
 
 
 def parsed_events(t: Tables, *, distinct: bool = False, query: bool = False) -> DataFrame:
-    ev = t.website_activity
+    """Click-stream rows with parsed JSON fields; with ``distinct`` one row per event_id.
+
+    Rows with the same event_id are exact copies, so parsing before the
+    de-duplication gives the same rows while the shuffle by event_id carries
+    only the parsed fields a job uses, not the raw JSON text.
+    """
+    ev = with_event_fields(t.website_activity, query=query)
     if distinct:
-        # Rows with the same event_id are exact copies; keep one.
         ev = ev.dropDuplicates(["event_id"])
-    return with_event_fields(ev, query=query)
+    return ev
 
 
 def _key(ts: str = "event_timestamp", eid: str = "event_id") -> Column:
