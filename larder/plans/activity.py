@@ -72,24 +72,25 @@ def search_steps(events: DataFrame, facts: DataFrame) -> DataFrame:
     """session_id, activity_date (of the first view), search_count.
 
     Position of a row = 1 + rows of its session ordered before it, so
-    ``pos(first view) - pos(first search)`` is the number of rows ordered
-    before the first view minus those ordered before the first search.
+    ``pos(first view) - pos(first search)`` is, up to sign, the number of rows
+    ordered from the earlier of the two up to (not including) the later one.
+    That range always holds the earlier event itself, so every session with
+    both events keeps a row through the aggregation and the per-session table
+    is read only once.
     """
     both = facts.where(F.col("first_search").isNotNull() & F.col("first_view").isNotNull()) \
         .select(F.col("session_id").alias("sid"), "first_search", "first_view")
-    k = _key()
-    rows = events.select("session_id", k.alias("k"))
+    rows = events.select("session_id", _key().alias("k"))
     joined = rows.join(both, rows["session_id"].eqNullSafe(both["sid"]))
     lo = F.least("first_search", "first_view")
     hi = F.greatest("first_search", "first_view")
     between = joined.where((F.col("k") >= lo) & (F.col("k") < hi))
-    gaps = between.groupBy(F.col("sid").alias("gsid")).agg(F.count(F.lit(1)).alias("gap"))
-    return (both.join(gaps, both["sid"].eqNullSafe(gaps["gsid"]), "left")
-            .select(F.col("sid").alias("session_id"),
-                    F.to_date("first_view.ts").alias("activity_date"),
-                    (F.coalesce("gap", F.lit(0)) *
-                     F.when(F.col("first_view") > F.col("first_search"), 1).otherwise(-1))
-                    .cast("int").alias("search_count")))
+    sign = F.when(F.col("first_view") > F.col("first_search"), 1).otherwise(-1)
+    return (between.groupBy("sid")
+            .agg(F.count(F.lit(1)).alias("gap"), F.first(F.col("first_view.ts")).alias("view_ts"),
+                 F.first(sign).alias("sign"))
+            .select(F.col("sid").alias("session_id"), F.to_date("view_ts").alias("activity_date"),
+                    (F.col("gap") * F.col("sign")).cast("int").alias("search_count")))
 
 
 def recipe_views(events: DataFrame, period: Column) -> DataFrame:
