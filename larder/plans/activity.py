@@ -318,9 +318,13 @@ def duplicate_event_report(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     ev = t.website_activity.withColumn("activity_date", F.to_date("event_timestamp"))
     per_id = ev.groupBy("activity_date", "event_id").agg(F.count(F.lit(1)).alias("n"))
-    # Distinct full rows per id, counted exactly (null equals null).
-    variants = (ev.distinct().groupBy("activity_date", "event_id").agg(F.count(F.lit(1)).alias("variants")))
-    return (per_id.join(variants, ["activity_date", "event_id"])
+    # Only ids delivered more than once can disagree; their rows alone are
+    # compared in full (null equals null), so the rest of the table is never
+    # shuffled with all its columns.
+    repeated = per_id.where(F.col("n") > 1).select("activity_date", "event_id")
+    variants = (ev.join(repeated, ["activity_date", "event_id"], "left_semi").distinct()
+                .groupBy("activity_date", "event_id").agg(F.count(F.lit(1)).alias("variants")))
+    return (per_id.join(variants, ["activity_date", "event_id"], "left")
             .groupBy("activity_date")
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_events"),
                  F.count(F.when(F.col("variants") > 1, True)).alias("conflicting_ids"))
@@ -343,16 +347,17 @@ def late_event_report(spark: SparkSession, source, allowed_delay_seconds: int =
 def invalid_event_details(spark: SparkSession, source) -> DataFrame:
     """Distinct events whose details are null, not JSON, lack a text event, or name an unknown event."""
     t = as_tables(spark, source)
-    ev = t.website_activity.dropDuplicates(["event_id"])
-    v = details_variant()
-    ev = ev.withColumns({"_v": v})
+    ev = t.website_activity.withColumns({"_v": details_variant()})
     event = F.try_variant_get(F.col("_v"), "$.event", "string")
     reason = (F.when(F.col("event_details").isNull(), "null")
               .when(F.col("_v").isNull(), "invalid")
               .when(~F.coalesce(field_is_text(F.col("_v"), "event"), F.lit(False)), "no_event")
               .when(~event.isin(list(KNOWN_EVENTS)), "unknown_event"))
+    # Copies of an event are identical, so filtering before de-duplicating
+    # gives the same rows while only the few bad rows are shuffled.
     return (ev.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("event_id", "session_id", "event_timestamp", "event_details", "reason"))
+            .select("event_id", "session_id", "event_timestamp", "event_details", "reason")
+            .dropDuplicates(["event_id"]))
 
 
 def search_terms_daily(spark: SparkSession, source, k: int = 10) -> DataFrame:
