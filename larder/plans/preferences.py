@@ -18,14 +18,15 @@ from larder.operators.ranking import pivot_ranks, weighted_ranks
 from larder.sources.tables import Tables, as_tables
 
 
-def _survey_tags(t: Tables) -> DataFrame:
+def _survey_tags(t: Tables, active_only: bool = False) -> DataFrame:
     """customer_id, tag_property, n = survey rows carrying that tag text."""
-    return (t.customer_survey.join(t.recipe_tags, "tag_id")
+    survey = t.customer_survey.where(F.col("is_active")) if active_only else t.customer_survey
+    return (survey.join(t.recipe_tags, "tag_id")
             .groupBy("customer_id", "tag_property").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _ranked(t: Tables, k: int, weights: DataFrame | None = None) -> DataFrame:
-    counts = _survey_tags(t)
+def _ranked(t: Tables, k: int, weights: DataFrame | None = None, active_only: bool = False) -> DataFrame:
+    counts = _survey_tags(t, active_only)
     if weights is not None:
         counts = counts.join(weights, "customer_id").withColumn("n", F.col("n") * F.col("m"))
     return weighted_ranks(counts, "customer_id", "tag_property", "n", k)
@@ -60,20 +61,25 @@ def recipe_per_tag(spark: SparkSession, source) -> DataFrame:
     return _recipe_per_tag(as_tables(spark, source))
 
 
-def recipe_suggestions(spark: SparkSession, source) -> DataFrame:
+def recipe_suggestions(spark: SparkSession, source, dedupe_cities: bool = False,
+                       active_only: bool = False) -> DataFrame:
     """First three liked tags of each located, surveyed customer and a recipe for the first.
 
     Every matching (address, gazetteer, customer_data, survey) combination
     counts, so one tag may fill several slots.  Sorted by email.
+    ``dedupe_cities`` stops repeated gazetteer entries from multiplying rows;
+    ``active_only`` ranks only answers whose is_active is true.
     """
+    from larder.plans.supply import _cities
+
     t = as_tables(spark, source)
     located = geocode(t.customer_address.select("customer_id", "customer_city", "customer_state"),
-                      t.us_cities, "customer_city", "customer_state", trim_typed=True)
+                      _cities(t, dedupe_cities), "customer_city", "customer_state", trim_typed=True)
     combos = located.join(t.customer_data, "customer_id")
     weights = combos.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("m"), F.first("first_name").alias("first_name"),
         F.first("email").alias("email"))
-    prefs = pivot_ranks(_ranked(t, 3, weights.select("customer_id", "m")),
+    prefs = pivot_ranks(_ranked(t, 3, weights.select("customer_id", "m"), active_only),
                         "customer_id", "tag_property", 3, "preference_")
     per_tag = _recipe_per_tag(t).select(F.col("tag").alias("preference_1"), "suggested_recipe")
     return (prefs.join(weights, "customer_id")

@@ -32,13 +32,24 @@ from larder.sources.tables import Tables, as_tables
 
 # ---------------------------------------------------------------- geocoding
 
-def _customer_candidates(t: Tables) -> DataFrame:
+def _cities(t: Tables, dedupe_cities: bool = False) -> DataFrame:
+    """The gazetteer, or with ``dedupe_cities`` one row per stored name and
+    state (smallest city_id and its point), so repeated entries stop fanning
+    out matches."""
+    if not dedupe_cities:
+        return t.us_cities
+    u = unique_city_points(t.us_cities, clean=False)
+    return u.select(F.col("city_key").alias("city_name"), F.col("state_key").alias("state_abbr"), "city_id",
+                    F.struct(F.col("lat"), F.col("lon")).alias("geo_location"))
+
+
+def _customer_candidates(t: Tables, dedupe_cities: bool = False) -> DataFrame:
     """Customer address rows matched to gazetteer rows as stored (typed text
     trimmed and upper-cased): customer_id, city_id, state_abbr, lat, lon."""
     a = t.customer_address.select(
         "customer_id", "customer_city", "customer_state",
         normalize_key("customer_state").alias("state_abbr"))
-    return geocode(a, t.us_cities, "customer_city", "customer_state", trim_typed=True) \
+    return geocode(a, _cities(t, dedupe_cities), "customer_city", "customer_state", trim_typed=True) \
         .select("customer_id", "city_id", "state_abbr", "lat", "lon")
 
 
@@ -47,10 +58,10 @@ def _customer_details(t: Tables) -> DataFrame:
     return t.customer_data.dropDuplicates(["customer_id"])
 
 
-def _placed_suppliers(t: Tables) -> DataFrame:
+def _placed_suppliers(t: Tables, dedupe_cities: bool = False) -> DataFrame:
     """Suppliers placed by upper-cased, untrimmed city and state; one row per
     matching gazetteer row: supplier_id, supplier_name, city_id, lat, lon."""
-    return geocode(t.supplier_info, t.us_cities, "supplier_city", "supplier_state",
+    return geocode(t.supplier_info, _cities(t, dedupe_cities), "supplier_city", "supplier_state",
                    trim_typed=False).select("supplier_id", "supplier_name", "city_id", "lat", "lon")
 
 
@@ -103,10 +114,10 @@ def unique_cities(spark: SparkSession, source) -> DataFrame:
 
 # ------------------------------------------------------- nearest supplier
 
-def _nearest_per_customer(t: Tables) -> DataFrame:
+def _nearest_per_customer(t: Tables, dedupe_cities: bool = False) -> DataFrame:
     """customer_id, supplier_id, distance_m, state_abbr of the winning candidate."""
-    cand = _customer_candidates(t)
-    placed = _placed_suppliers(t)
+    cand = _customer_candidates(t, dedupe_cities)
+    placed = _placed_suppliers(t, dedupe_cities)
     # One site per distinct supplier point, labelled by its smallest supplier_id.
     sites = (placed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
              .groupBy("lat", "lon").agg(F.min("supplier_id").alias("sid")))
@@ -133,8 +144,8 @@ def _nearest_per_customer(t: Tables) -> DataFrame:
                     F.col("s.state_abbr").alias("state_abbr")))
 
 
-def _nearest_supplier_rows(t: Tables) -> DataFrame:
-    best = _nearest_per_customer(t)
+def _nearest_supplier_rows(t: Tables, dedupe_cities: bool = False) -> DataFrame:
+    best = _nearest_per_customer(t, dedupe_cities)
     names = t.supplier_info.select("supplier_id", "supplier_name")
     return (best.join(_customer_details(t), "customer_id")
             .join(names, "supplier_id", "left")
@@ -143,14 +154,16 @@ def _nearest_supplier_rows(t: Tables) -> DataFrame:
                     "state_abbr"))
 
 
-def nearest_supplier(spark: SparkSession, source) -> DataFrame:
+def nearest_supplier(spark: SparkSession, source, dedupe_cities: bool = False) -> DataFrame:
     """Closest supplier of every customer whose typed address is in the gazetteer.
 
     Columns: customer_id, first_name, last_name, email, supplier_id,
     supplier_name, distance_in_miles; sorted by last_name, first_name (nulls last).
+    By default every gazetteer entry of a city is a candidate point, as the
+    company's report does; ``dedupe_cities`` keeps only the smallest city_id.
     """
     t = as_tables(spark, source)
-    return (_nearest_supplier_rows(t).drop("state_abbr")
+    return (_nearest_supplier_rows(t, dedupe_cities).drop("state_abbr")
             .orderBy(F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name")))
 
 

@@ -174,3 +174,18 @@ def test_core_plans_stay_in_the_jvm_without_pair_products(spark, sf001):
         plan = buf.getvalue()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_opt_in_corrections(spark):
+    t = tables(spark, us_cities=CITIES,
+               customer_address=[(1, "concord ", "ky")],
+               customer_data=[(1, "Ann", "Lee", "a@x")],
+               customer_survey=[(1, 10, False), (1, 11, True)],
+               recipe_tags=[(10, "a"), (11, "b")],
+               recipe=[(101, "alpha", None, None, ["a", "b"], [], None)],
+               supplier_info=[(5, "s", "GARY", "IN")])
+    r = preferences.recipe_suggestions(spark, t, dedupe_cities=True).first()
+    assert (r.preference_1, r.preference_2, r.preference_3) == ("a", "b", None)
+    r = preferences.recipe_suggestions(spark, t, active_only=True).first()
+    assert (r.preference_1, r.preference_2, r.preference_3) == ("b", "b", None)
+    assert supply.nearest_supplier(spark, t, dedupe_cities=True).count() == 1
