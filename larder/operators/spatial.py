@@ -175,14 +175,4 @@ def pairs_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataF
             .where(F.col("distance_m") <= F.lit(radius_m)))
 
 
-def distinct_points(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Distinct non-null points with a stable id derived from the coordinates.
-
-    The id is the pair itself (a struct), so no global numbering is needed.
-    """
-    return (df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-            .select(F.col(lat).alias("lat"), F.col(lon).alias("lon")).distinct()
-            .withColumn("pid", F.struct("lat", "lon")))
-
-
-__all__ = ["LEVELS", "nearest_sites", "pairs_within", "distinct_points"]
+__all__ = ["LEVELS", "nearest_sites", "pairs_within"]

@@ -1,6 +1,5 @@
 """Supplier coverage jobs against brute-force SQL and hand-built edge cases."""
 
-from pyspark.sql import functions as F
 
 from larder.plans import supply
 from larder.plans.sql import statement
