@@ -17,3 +17,14 @@ def test_rerun_replaces_report(spark, sf001, tmp_path):
 def test_parameters_pass_through(spark, sf001, tmp_path):
     got = run_job(spark, "far_customers", sf001, str(tmp_path / "far"), max_miles=10_000.0)
     assert got.count() == got.where("distance_in_miles is null").count()
+
+
+def test_scale_settings_grow_with_input_and_stay_capped():
+    from larder.session import scale_settings
+
+    small = scale_settings(10 << 20)
+    huge = scale_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(huge["spark.sql.shuffle.partitions"]) == 65536
+    mid = scale_settings(1 << 40)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 4096
