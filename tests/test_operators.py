@@ -63,3 +63,32 @@ def test_number_within_handles_a_group_larger_than_a_partition(spark):
         assert [seq for _, _, seq in items] == list(range(1, len(items) + 1)), g
     assert len(got) == len(rows)
     assert df.where(F.col("g") == "hot").count() == 3000
+
+
+def test_components_of_long_chains_and_random_graphs(spark):
+    from larder.operators.graph import connected_components
+
+    rng = random.Random(2)
+    nodes = list(range(1, 400))
+    chain = [(i, i + 1) for i in range(1, 150)]                 # one long chain
+    rand = [(rng.randint(200, 399), rng.randint(200, 399)) for _ in range(150)]
+    edges = chain + rand
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "src long, dst long")).collect()}
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: min(group) for group in members.values() for n in group}
+    assert got == want
