@@ -190,3 +190,20 @@ def test_session_lengths_ignore_session_time_zone(spark, sf001):
         assert sorted(map(tuple, activity.hourly_event_counts(spark, sf001).collect())) == hours
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_tag_recommendations_recover_held_out_likes(spark, sf001):
+    from pyspark.sql.window import Window
+
+    t = Tables(spark, sf001)
+    likes = (t.customer_survey.join(t.recipe_tags.select("tag_id"), "tag_id", "left_semi")
+             .select("customer_id", "tag_id").distinct())
+    order = Window.partitionBy("customer_id").orderBy(F.xxhash64("customer_id", "tag_id"))
+    ranked = likes.withColumn("r", F.row_number().over(order)).withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy("customer_id")))
+    hidden = ranked.where((F.col("r") == 1) & (F.col("n") >= 3)).select("customer_id", "tag_id")
+    train = t.customer_survey.join(hidden, ["customer_id", "tag_id"], "left_anti")
+    recs = mining.tag_recommendations(spark, Tables(spark, sf001, frames={"customer_survey": train}), k=3)
+    hit_rate = recs.join(hidden, ["customer_id", "tag_id"]).count() / hidden.count()
+    random_rate = 3 / t.recipe_tags.count()
+    assert hit_rate > 2 * random_rate
