@@ -28,6 +28,7 @@ from larder.functions.events import (KNOWN_EVENTS, details_variant, epoch_micros
                                      field_is_text, hour_start, week_start, with_event_fields)
 from larder.operators.sequence import number_within
 from larder.plans.nutrition import recipe_nutrition_all
+from larder.session import work_root
 from larder.sources.tables import Tables, as_tables
 
 
@@ -108,6 +109,16 @@ def top_recipe(views: DataFrame) -> DataFrame:
 
 
 def _report(events: DataFrame, period_of) -> DataFrame:
+    """Sessions, lengths, search steps and top recipe per period.
+
+    JSON parsing dominates the cost of the report, and its three branches
+    (session facts, row positions, views) would each parse the raw details.
+    The narrow parsed events are therefore written once as a reliable
+    checkpoint in ``spark.checkpoint.dir`` and every branch reads that.
+    """
+    work_root(events.sparkSession)
+    events = events.select("session_id", "event_timestamp", "event_id", "event", "recipe_id") \
+        .checkpoint(eager=True)
     facts = session_facts(events)
     sessions = (facts.groupBy(period_of("session_start").alias("period"))
                 .agg(F.count(F.lit(1)).alias("total_unique_sessions"),
