@@ -207,3 +207,16 @@ def test_tag_recommendations_recover_held_out_likes(spark, sf001):
     hit_rate = recs.join(hidden, ["customer_id", "tag_id"]).count() / hidden.count()
     random_rate = 3 / t.recipe_tags.count()
     assert hit_rate > 2 * random_rate
+
+
+def test_event_load_is_partitioned_and_rerun_stable(spark, sf001, tmp_path):
+    import glob
+
+    out = str(tmp_path / "events")
+    first = sorted(map(tuple, loads.load_website_activity(spark, sf001, output=out).collect()))
+    second = sorted(map(tuple, loads.load_website_activity(spark, sf001, output=out).collect()))
+    assert first == second
+    assert len({r[0] for r in first}) == len(first)
+    assert glob.glob(f"{out}/snapshot=*/event_date=2024-03-*")
+    quarantined = spark.read.parquet(glob.glob(f"{out}_quarantine/snapshot=*")[0])
+    assert quarantined.count() > 0
