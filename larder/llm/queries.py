@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import packing, token_files, warc
+from larder.llm import (byte_bpe, lines, neighbours, packing, quality, shingle_join, token_files, top_k, urls,
+                        warc)
 from larder.llm.storage import materialize
-from larder.llm.tokens import default_tokenizer, encode_documents
+from larder.llm.tokens import default_tokenizer, encode_documents, text_slices
 
 WINDOW = 4096
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -89,3 +92,68 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
         checksum, "doc_id long, start long, length int, ids_crc32 long, doc_tokens long, "
                   "sequence_id long, offset int")).withColumns(
         {"length": F.col("length").cast("long"), "offset": F.col("offset").cast("long")})
+
+
+def highest_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The 5 highest integer products of every fiftieth vector with all others."""
+    return top_k.highest_products(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest(table(spark, source, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def byte_token_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode the ids and digest both."""
+    path = default_tokenizer(BYTE_VOCABULARY)
+
+    def run(batches):
+        bpe = byte_bpe.vocabulary(path)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                rows = []
+                for text in part["text"].to_pylist():
+                    ids = bpe.encode(text or "")
+                    rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                 hashlib.sha256(bpe.decode(ids)).hexdigest()))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *(pa.array(c) for c in zip(*rows))],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return table(spark, source, "documents").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.near_copies(table(spark, source, "documents"), words=3, percent=90)
+
+
+def held_out() -> Column:
+    """The fifth of all documents that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Score the quality of all documents, learning from four fifths of the labels."""
+    documents = table(spark, source, "documents")
+    score = quality.fit(quality.training_sample(documents, table(spark, source, "labels"), ~held_out()))
+    return score(documents.select("doc_id", "text")).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+#: Sites whose pages are wanted or not, whatever the models say.
+URL_RULES = [urls.UrlRule("block", "net", "/"), urls.UrlRule("allow", "example.net", "/en/"),
+             urls.UrlRule("block", "example.com", "/de/"), urls.UrlRule("allow", "org", "/fr/")]
+
+
+def judged_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return urls.judge_urls(table(spark, source, "pages"), URL_RULES)
+
+
+def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
+    """All documents without the lines that their source repeats on many pages."""
+    return lines.without_boilerplate(table(spark, source, "documents").select("doc_id", "source", "text"))
