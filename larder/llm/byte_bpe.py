@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Python also counts U+001C to U+001F as white space; the pattern doesn't.
 _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 #: Most words, and most pairs of tokens, that one worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 REMEMBERED_LENGTH = 64
 
 

@@ -52,12 +52,13 @@ def shingle_sets(texts: pa.Array, words: int, frequent: np.ndarray) -> tuple[np.
     Words are runs of characters other than ASCII white space, A-Z lower-cased.  A
     text with fewer than ``words`` words has its whole sequence as one shingle.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     flat = lists.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     bounds = np.append(0, np.cumsum(real))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
     coded = flat.filter(pa.array(real)).dictionary_encode()
-    values = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    # Lower-cased here and not before: Arrow misreads slices of arrays in ascii_lower.
+    values = pd.util.hash_array(pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False), categorize=False)
     own = values[coded.indices.to_numpy()] if len(coded) else np.empty(0, np.uint64)
 
     size = np.diff(bounds)

@@ -30,7 +30,7 @@ from larder.llm.tokens import encode_documents
 
 MAGIC = b"LTID"
 #: A file is closed once it holds so many ids; bounds a task's memory.
-IDS_PER_FILE = 8_000_000
+IDS_PER_FILE = 2_000_000
 
 #: Lengths of the four ranks that one control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1

@@ -4,8 +4,8 @@ The tokenizers library spends most of its time on words it has seen before.  Its
 word-end BPE never joins characters across white space, so a text's ids are the
 ids of its white-space separated words.  A batch is therefore split and
 dictionary-encoded by Arrow, only its distinct words are encoded, and the ids are
-gathered back with numpy.  Plain words go straight to the library's BPE model;
-anything else passes through the whole tokenizer.
+gathered back with numpy.  Plain words go straight to the library's BPE model, many
+at a time; anything else passes through the whole tokenizer.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Most words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 #: Most bytes of text that are split into words at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 # Dotted capital I is left out: its lower case ends in a combining dot, which is no letter.
+_UNUSUAL = {"\u03a3", "\u0130"}  # their lower case depends on the context or is no letter
 _LETTERS_THEN_MARKS = r"^(?P<letters>[^\PL\x{130}]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 
@@ -33,13 +34,6 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _printable_bytes() -> dict[int, str]:
-    """Byte-level BPE writes each byte as one printable character."""
-    keep = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in keep]
-    return {b: chr(b) for b in keep} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
 def _gather(pool: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs ``codes`` of ``pool``, whose runs are ``sizes`` long."""
     first = (np.cumsum(sizes) - sizes)[codes]
@@ -54,35 +48,39 @@ class WordEncoder:
     """Ids of white-space separated words, remembered between batches."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self.model = self.tokenizer.model
-        self.letters = _printable_bytes()
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True  # their strings are ordinary text
+        # Lower-case words of letters are one unit of the BPE model each.
+        self.plain = Tokenizer(self.whole.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, unit: str) -> bytes:
-        """Ids of a unit without white space, as 32-bit integers."""
-        if unit.isalpha() and len(unit) < 1000 and (
-                unit.isascii() or not set("\u03a3\u0130") & set(unit)
-                and unicodedata.is_normalized("NFC", unit)):
-            unit = unit.lower()  # letters alone are one unit of the BPE model
-            if not unit.isascii():
-                unit = unit.encode().decode("latin-1").translate(self.letters)
-            return array("I", [t.id for t in self.model.tokenize(unit)]).tobytes()
-        return array("I", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
+    def _learn(self, units: list[str]) -> None:
+        """Remember the ids of units without white space, as 32-bit integers."""
+        plain = []
+        for unit in units:
+            if unit.isalpha() and (unit.isascii() or not _UNUSUAL & set(unit)
+                                   and unicodedata.is_normalized("NFC", unit)):
+                plain.append(unit)
+            else:
+                self.known[unit] = array("I", self.whole.encode(unit, add_special_tokens=False).ids).tobytes()
+        found = self.plain.encode(" ".join(plain).lower())
+        ids = array("I", found.ids).tobytes()
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, int), minlength=len(plain))) * 4
+        start = 0
+        for unit, end in zip(plain, ends.tolist()):
+            self.known[unit] = ids[start:end]
+            start = end
 
     def _pool(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
-        known, each = self.known, []
-        for unit in units:
-            found = known.get(unit)
-            if found is None:
-                found = known[unit] = self._ids(unit)
-            each.append(found)
+        self._learn([unit for unit in units if unit not in self.known])
+        each = [self.known[unit] for unit in units]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
         return np.frombuffer(b"".join(each), np.uint32), sizes
 

@@ -7,14 +7,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm import queries
 from larder.llm.byte_bpe import PATTERN, Prefixes, vocabulary
 from larder.llm.packing import plan_windows
+from larder.llm.shingle_join import shingle_sets
 from larder.llm.token_files import (pack_ranks, read_file, read_token_files, unpack_ranks, write_file,
                                     write_token_files)
-from larder.llm.tokens import default_tokenizer
+from larder.llm.tokens import default_tokenizer, encoder
 
 # Made-up texts with unusual characters, spacing and lengths.
 ODD = ["", None, "  a b\n", "ΑΣ ΣΑΣ ς İstanbul, It's don't I'll 'Sam", "é ́x á, ﬁ Ǆ ǅ",
@@ -53,6 +55,17 @@ def test_token_files_hold_every_document_in_order(spark, documents, words):
     assert read_token_files(write_token_files(documents.limit(0), path, 1)).collect() == []
 
 
+def test_slices_of_a_batch_are_encoded_alike(words):
+    texts = pa.array([f"Some WORDS {i} é. " * (i % 7) for i in range(50)])
+    encode = encoder(default_tokenizer(queries.WORD_VOCABULARY)).encode
+    for part in (texts, texts.slice(13, 20)):
+        ids, counts = encode(part)
+        assert ids.tolist() == [i for text in part.to_pylist() for i in words(text)]
+        sets, starts = shingle_sets(part, 3, np.empty(0))
+        again, other = shingle_sets(pa.array(part.to_pylist()), 3, np.empty(0))
+        assert (sets.tolist(), starts.tolist()) == (again.tolist(), other.tolist())
+
+
 def test_rank_code_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     control, data = pack_ranks(ranks)
