@@ -11,8 +11,9 @@ No link is lost, and no group of copies is expanded into all its pairs:
    This joins most copies.  The rest meets in tiles of one shingle and one size band
    (similar sets have similar sizes), but only across groups not yet joined.
 4. Each set has a bitmap of the parities of its hashed shingles.  Every differing bit
-   needs a differing shingle, so bit counts bound the overlap from above.  Only pairs
-   within that bound have their sorted sets intersected.
+   needs a differing shingle, so bit counts bound the overlap from above.  Large sets
+   have a second, wider bitmap.  Only pairs within these bounds have their sorted sets
+   intersected.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ from larder.operators.graph import connected_components
 
 #: Documents whose shingles are counted to order them, and how many of these
 #: documents must have a shingle for it to count as frequent.
-SAMPLED_DOCUMENTS = 20_000
-FREQUENT = 40
-BITS = 512
+SAMPLED_DOCUMENTS = 10_000
+FREQUENT = 5
+#: Bits of a set's bitmap, and of a second one for sets too large for the first.
+BITS, WIDE_BITS = 512, 8192
+LARGE = 1500
 LAST = np.uint64(1 << 63)
 
 
@@ -84,12 +87,10 @@ def shingle_sets(texts: pa.Array, words: int, frequent: np.ndarray) -> tuple[np.
     return hashed[new], np.append(0, np.cumsum(new))[starts]
 
 
-def parity_bitmaps(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each set, ``BITS`` parities of how many shingles fall on each bit."""
-    n = len(starts) - 1
-    at = np.repeat(np.arange(n) * BITS, np.diff(starts)) + (sets & np.uint64(BITS - 1)).astype(np.int64)
-    odd = (np.bincount(at, minlength=n * BITS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(n, BITS), axis=1).view(np.int64)
+def parity_bitmap(sets: np.ndarray, bits: int) -> np.ndarray:
+    """The parities of how many shingles of a set fall on each of ``bits`` bits."""
+    odd = np.bincount((sets & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
@@ -131,30 +132,45 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
                 keys = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
                 ends = np.cumsum(keys)
                 first = np.repeat(starts[:-1] - (ends - keys), keys) + np.arange(ends[-1])
-                names = [hashlib.blake2b(sets[a:b], digest_size=16).digest() if b > a else None
-                         for a, b in zip(starts[:-1], starts[1:])]
+                one = [sets[a:b] for a, b in zip(starts[:-1], starts[1:])]
+                names = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in one]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(size), pa.array(names, pa.binary()),
-                     _list(parity_bitmaps(sets, starts).reshape(-1), np.arange(1, len(size) + 1) * BITS // 64),
+                     pa.array([parity_bitmap(x, BITS) for x in one], pa.list_(pa.int64())),
+                     pa.array([parity_bitmap(x, WIDE_BITS) if len(x) > LARGE else None for x in one],
+                              pa.list_(pa.int64())),
                      _list(sets[first].view(np.int64), ends)],
-                    ["doc_id", "n_shingles", "set", "bits", "keys"])
+                    ["doc_id", "n_shingles", "set", "bits", "wide", "keys"])
 
     described = materialize(documents.mapInArrow(
-        describe, "doc_id long, n_shingles long, set binary, bits array<long>, keys array<long>"), "shingles")
+        describe, "doc_id long, n_shingles long, set binary, bits array<long>, "
+                  "wide array<long>, keys array<long>"), "shingles")
     classes = materialize(
         described.where("set is not null and doc_id is not null")
-        .groupBy("set").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "keys")).alias("one"))
+        .groupBy("set").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "wide", "keys")).alias("one"))
         .select("set", F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"),
-                "one.bits", "one.keys"), "shingle-classes")
+                "one.bits", "one.wide", "one.keys"), "shingle-classes")
     sizes = classes.select("id", "n", "bits")
     keys = classes.select("id", F.explode("keys").alias("key"))
 
+    def within(differing: Column, n: Column) -> Column:
+        """Whether sets of ``n`` shingles together may differ in so many."""
+        return (100 + percent) * differing <= (100 - percent) * n
+
     def may_link(a: str, b: str) -> Column:
-        n = F.col(f"{a}.n") + F.col(f"{b}.n")
         differing = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]))
                          for i in range(BITS // 64)), F.lit(0))
         return ((100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
-                & ((100 + percent) * differing <= (100 - percent) * n))
+                & within(differing, F.col(f"{a}.n") + F.col(f"{b}.n")))
+
+    def closer(pairs: DataFrame) -> DataFrame:
+        """The pairs that the wide bitmaps of large sets don't rule out."""
+        wide = classes.where("wide is not null").select("id", "n", "wide")
+        x, y = (wide.select(F.col("id").alias(c), F.struct("n", "wide").alias(w)) for c, w in zip("ab", "xy"))
+        differing = F.aggregate(F.zip_with("x.wide", "y.wide", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                                F.lit(0), lambda total, bits: total + bits)
+        return (pairs.join(x, "a", "left").join(y, "b", "left")
+                .where(F.coalesce(within(differing, F.col("x.n") + F.col("y.n")), F.lit(True))).select("a", "b"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         def cut(batches):
@@ -166,11 +182,11 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
                                                   pa.binary())], ["id", "set"])
 
         return (documents.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-                .mapInArrow(cut, "id long, set binary").dropDuplicates(["id"]))
+                .mapInArrow(cut, "id long, set binary"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose sets are similar enough."""
-        pairs = materialize(pairs, "shingle-pairs")
+        pairs = materialize(closer(materialize(pairs, "shingle-pairs")), "close-pairs")
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
         sets = materialize(sets_of(ids), "shingle-sets")
 
@@ -186,7 +202,9 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
 
         x = sets.select(F.col("id").alias("a"), F.col("set").alias("x"))
         y = sets.select(F.col("id").alias("b"), F.col("set").alias("y"))
-        return materialize(pairs.join(x, "a").join(y, "b").mapInArrow(intersect, "a long, b long"), "links")
+        # Repeated rows of a document give a link more than once.
+        return materialize(pairs.join(x, "a").join(y, "b").mapInArrow(intersect, "a long, b long").distinct(),
+                           "links")
 
     # Compare every set with the smallest id of each group that shares a shingle.
     leaders = (keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
@@ -208,11 +226,11 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
              .select("key", "id", F.coalesce("component", "id").alias("component")))
     open_keys = (apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-    band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+    # Slightly wider than the ratio, so that rounding can't part a pair by two bands.
+    band = F.floor(F.log("n") / (math.log(100 / min(percent, 99)) * 1.0001)).cast("int")
     tiles = materialize(apart.join(open_keys, "key").join(sizes, "id").withColumn("band", band), "tiles")
-    # The larger set of a similar pair lies in the same band or the next one; a
-    # rounded logarithm may move a set by one more.
-    larger = tiles.withColumn("band", F.explode(F.sequence(F.col("band") - 2, F.col("band"))))
+    # The larger set of a similar pair lies in the same band or the next one.
+    larger = tiles.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"))))
     rest = (tiles.alias("x").join(larger.alias("y"), ["key", "band"])
             .where((F.col("x.component") != F.col("y.component"))
                    & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & may_link("x", "y"))
