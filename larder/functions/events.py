@@ -1,8 +1,9 @@
 """Fields of the click stream's JSON ``event_details`` column.
 
-The text is parsed once into a VARIANT with ``try_parse_json`` (null for null
-or invalid JSON) and fields are read with typed ``try_variant_get``; a JSON
-number read as text gives its digits, so ``123`` and ``"123"`` agree.
+The text is parsed into a VARIANT with ``try_parse_json`` (null for null or
+invalid JSON) and fields are read with typed ``try_variant_get``; a JSON number
+read as text gives its digits, so ``123`` and ``"123"`` agree.  A repeated key
+keeps its last value.
 """
 
 from __future__ import annotations
@@ -15,7 +16,18 @@ KNOWN_EVENTS = ("search", "view_recipe", "add_to_cart", "rate_recipe", "login",
 
 
 def details_variant(col: str = "event_details") -> Column:
-    return F.try_parse_json(F.col(col))
+    """The parsed JSON; null unless the whole text is one valid JSON value.
+
+    The parser stops after the first value and ignores what follows, so the text
+    is parsed as a member of an object, where trailing text is an error.  Only a
+    superfluous closing brace would pass; texts with several braces, or that are
+    no object, are therefore parsed as an array element too.
+    """
+    text = F.col(col)
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    simple = F.ltrim(text).startswith("{") & (F.length(text) - F.length(F.replace(text, F.lit("}"))) == 1)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(simple | element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def field_text(variant: Column, name: str) -> Column:

@@ -21,6 +21,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
     work_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    if fixed.limit(max_rows + 1).count() <= max_rows:
+    if fixed.count() <= max_rows:
         return F.broadcast(fixed)
     return fixed

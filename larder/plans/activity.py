@@ -278,7 +278,9 @@ def first_viewed_recipe(spark: SparkSession, source) -> DataFrame:
 
 def _views_by_recipe(t: Tables) -> DataFrame:
     """Distinct-event views per recipe text: recipe_id, views, sessions."""
-    v = parsed_events(t, distinct=True).where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull())
+    # Copies of an event are alike, so only the views need de-duplicating.
+    v = (parsed_events(t).where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull())
+         .dropDuplicates(["event_id"]))
     return v.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("views"),
                                       F.count_distinct("session_id").alias("sessions"))
 
@@ -343,15 +345,15 @@ def duplicate_event_report(spark: SparkSession, source) -> DataFrame:
                     (F.col("rows") - F.col("distinct_events")).alias("repeated_rows"), "conflicting_ids"))
 
 
-def late_event_report(spark: SparkSession, source, allowed_delay_seconds: int = 3600) -> DataFrame:
-    """Per day: distinct events, those received more than the allowed delay late, worst delay."""
+def late_event_report(spark: SparkSession, source, allowed_delay: int = 3600) -> DataFrame:
+    """Per day: distinct events, those received more than ``allowed_delay`` seconds late, worst delay."""
     t = as_tables(spark, source)
     ev = t.website_activity.dropDuplicates(["event_id"])
     delay_us = epoch_micros("received_at") - epoch_micros("event_timestamp")
     return (ev.withColumn("delay_us", delay_us)
             .groupBy(F.to_date("event_timestamp").alias("activity_date"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(F.col("delay_us") > allowed_delay_seconds * 1_000_000, True)).alias("late_events"),
+                 F.count(F.when(F.col("delay_us") > allowed_delay * 1_000_000, True)).alias("late_events"),
                  F.floor(F.max("delay_us") / 1_000_000).alias("max_delay_seconds")))
 
 
@@ -374,8 +376,8 @@ def invalid_event_details(spark: SparkSession, source) -> DataFrame:
 def search_terms_daily(spark: SparkSession, source, k: int = 10) -> DataFrame:
     """The k most searched query texts per day (ties by term)."""
     t = as_tables(spark, source)
-    ev = parsed_events(t, distinct=True, query=True)
-    s = ev.where((F.col("event") == "search") & F.col("query_is_text"))
+    ev = parsed_events(t, query=True)
+    s = ev.where((F.col("event") == "search") & F.col("query_is_text")).dropDuplicates(["event_id"])
     counts = (s.groupBy(F.col("event_date").alias("activity_date"),
                         F.lower(F.trim("search_query")).alias("term"))
               .agg(F.count(F.lit(1)).alias("searches")))
@@ -405,7 +407,9 @@ def cart_conversion_by_recipe(spark: SparkSession, source) -> DataFrame:
 def daily_tag_views(spark: SparkSession, source) -> DataFrame:
     """Recipe views per day rolled up to the recipes' distinct tag texts."""
     t = as_tables(spark, source)
-    v = parsed_events(t, distinct=True).where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull())
+    # Copies of an event are alike, so only the views need de-duplicating.
+    v = (parsed_events(t).where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull())
+         .dropDuplicates(["event_id"]))
     # Pre-aggregate views per (day, recipe) before touching the recipe table.
     per = v.groupBy(F.col("event_date").alias("activity_date"), "recipe_id").agg(F.count(F.lit(1)).alias("views"))
     tags = (_recipe_by_text(t).select("recipe_id", "recipe_key", F.explode(F.array_distinct("tag_list")).alias("tag"))

@@ -1,8 +1,7 @@
 """Approximate answers and samples for dashboards over very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with 1% relative
-standard deviation; groups whose estimate is small are recounted exactly, so
-small counts are exact.  Quantiles use Spark's Greenwald-Khanna style
+Distinct counts use one pass of theta sketches, which are exact for small groups.
+Quantiles use Spark's Greenwald-Khanna style
 ``percentile_approx``, which returns actual values.
 """
 
@@ -15,19 +14,14 @@ from larder.functions.events import epoch_seconds
 from larder.plans.activity import parsed_events
 from larder.sources.tables import as_tables
 
-# Estimates below this are replaced by an exact recount (covers the "exact
-# below 100" promise with a wide margin at 1% error).
-EXACT_BELOW = 200
-RSD = 0.01
+# Theta sketches keep up to 2**14 hashed values a group: smaller groups are counted
+# exactly, larger ones within about 1%.
+LOG_ENTRIES = 14
 
 
 def _approx_distinct(df: DataFrame, keys: list[str], col: str, out: str) -> DataFrame:
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(col).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("long").alias(out)))
+    return (df.groupBy(*keys).agg(F.theta_sketch_agg(col, LOG_ENTRIES).alias("_sketch"))
+            .select(*keys, F.theta_sketch_estimate("_sketch").cast("long").alias(out)))
 
 
 def approx_daily_sessions(spark: SparkSession, source) -> DataFrame:

@@ -91,12 +91,10 @@ def default_location(spark: SparkSession, kind: str, name: str, source) -> str:
     return f"{work_root(spark)}/{kind}/v{__version__}/{name}-{key}"
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20,
-                   max_partitions: int = 65536) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle and scan sizing for a job that reads about ``input_bytes``.
 
-    Shuffles start with enough partitions for ``partition_bytes`` each (capped
-    at ``max_partitions``) and adaptive execution coalesces the ones that turn
+    Shuffles start with enough partitions for ``partition_bytes`` each and adaptive execution coalesces the ones that turn
     out small after map-side aggregation, so one setting serves both the large
     stages and the small ones.  Skew splitting kicks in for partitions a few
     times larger than the target.  Pass the result as ``conf`` to
@@ -104,7 +102,7 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20,
     """
     import math
 
-    n = max(8, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    n = max(8, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),

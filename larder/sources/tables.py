@@ -108,6 +108,8 @@ class Tables:
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept either a folder of Parquet tables or a ready ``Tables`` set."""
+    # JSON texts may repeat a key; that doesn't make them invalid.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if isinstance(source, Tables):
         return source
     return Tables(spark, source)

@@ -189,3 +189,41 @@ def test_opt_in_corrections(spark):
     r = preferences.recipe_suggestions(spark, t, active_only=True).first()
     assert (r.preference_1, r.preference_2, r.preference_3) == ("b", "b", None)
     assert supply.nearest_supplier(spark, t, dedupe_cities=True).count() == 1
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"event": "search"}', True), (' {"event":"search"} ', True), ('{"event": "x", "event": "search"}', True),
+    ('{"event": "search", "more": {"a": {}}}', True), ('{"event": "search"} trailing', False),
+    ('{"event": "search"}}', False), ('{"event": "search"}]', False), ('{"event": "search"}, {"a": 1}', False),
+    ('{"event": "search"', False), ('{"event": "search"}} x', False), ("", False), (" ", False), ('1, "event": 2', False)])
+def test_only_a_whole_json_text_is_valid(spark, text, valid):
+    at = dt.datetime(2024, 3, 1)
+    t = tables(spark, website_activity=[(1, "s", at, text, at)])
+    assert [r.reason for r in activity.invalid_event_details(spark, t).collect()] == ([] if valid else ["invalid"])
+
+
+def test_supply_reports_by_hand(spark):
+    # Two customers in Chicago and one in Gary, where one supplier is; the other is far away.
+    t = tables(spark, us_cities=CITIES,
+               supplier_info=[(7, "north", "GARY", "IN"), (8, "south", "CONCORD", "KY")],
+               customer_address=[(1, "chicago", "il"), (2, "Chicago ", "IL"), (3, "Gary", "IN")],
+               customer_data=[(i, "f", "l", "e") for i in (1, 2, 3)])
+    miles = 24.70  # Chicago to Gary
+    load, = supply.supplier_customer_load(spark, t).collect()
+    assert (load.supplier_id, load.customers) == (7, 3)
+    assert (load.avg_miles, load.max_miles) == pytest.approx((miles * 2 / 3, miles), abs=0.01)
+    plan = {r.customer_id: r for r in supply.customer_supply_plan(spark, t).collect()}
+    assert {i: r.supplier_id for i, r in plan.items()} == {1: 7, 2: 7, 3: 7}
+    assert "CONCORD" in plan[1].backup_location and plan[1].backup_travel_miles == pytest.approx(290, abs=1)
+    states = {r.state_abbr: (r.customers, round(r.avg_miles, 1), r.over_100)
+              for r in supply.state_service_summary(spark, t).collect()}
+    assert states == {"IL": (2, 24.7, 0), "IN": (1, 0.0, 0)}
+
+
+def test_area_summary_by_hand(spark):
+    t = tables(spark, us_cities=CITIES, customer_address=[(1, "Concord", "KY"), (2, "Concord", "KY")],
+               customer_data=[(1, "A", "B", "e"), (2, "C", "D", "f")],
+               customer_survey=[(2, 1, True), (2, 2, True), (1, 3, False)])
+    row, = supply.area_customer_summary(spark, t).collect()
+    # The gazetteer lists CONCORD twice, so every customer has two rows.
+    assert (row.cleaned_city, row.rows, row.with_prefs, row.avg_pref_count) == ("CONCORD", 4, 2, 2.0)

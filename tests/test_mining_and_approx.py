@@ -1,6 +1,7 @@
 """Jobs without a single SQL form: checked against brute force, exact counts,
 round trips and held-out accuracy."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -149,12 +150,31 @@ def test_food_key_without_comma_is_empty(spark):
     assert [r[0] for r in df.select(food_key("n")).collect()] == ["", "SUGAR", "A"]
 
 
-def test_view_propensity_beats_base_rate_on_held_out_sessions(spark, sf001):
-    scored = mining.view_propensity_model(spark, sf001).where("split = 'test'").collect()
-    assert scored
-    base = sum(r.label for r in scored) / len(scored)
-    brier = sum((r.probability - r.label) ** 2 for r in scored) / len(scored)
-    assert brier <= base * (1 - base) + 0.02
+def test_view_propensity_scores_every_search_start_and_finds_a_signal(spark):
+    # Made-up sessions: those whose opening search has a text mostly go on to a view.
+    start, rows = dt.datetime(2024, 3, 1), []
+    for i in range(600):
+        known, views = i % 2 == 0, (i % 2 == 0) != (i % 10 == 0)
+        text = '{"event": "search", "query": "soup"}' if known else '{"event": "search"}'
+        at = start + dt.timedelta(hours=i)
+        rows.append((2 * i, f"s{i}", at, text, at))
+        if views:
+            later = at + dt.timedelta(seconds=5)
+            rows.append((2 * i + 1, f"s{i}", later, '{"event": "view_recipe", "recipe_id": 1}', later))
+    t = Tables(spark, frames={"website_activity": spark.createDataFrame(rows, SCHEMAS["website_activity"])})
+    scored = mining.view_propensity_model(spark, t).collect()
+    assert len(scored) == 600
+    held_out = [r for r in scored if r.split == "test"]
+    base = sum(r.label for r in held_out) / len(held_out)
+    assert sum((r.probability - r.label) ** 2 for r in held_out) / len(held_out) < 0.7 * base * (1 - base)
+
+
+def test_tag_reach_is_exact_for_small_and_close_for_large_groups(spark):
+    rows = [(c, 1, True) for c in range(9000)] + [(c, 2, True) for c in range(60_000)]
+    t = Tables(spark, frames={"customer_survey": spark.createDataFrame(rows * 2, SCHEMAS["customer_survey"]),
+                              "recipe_tags": spark.createDataFrame([(1, "a"), (2, "b")], SCHEMAS["recipe_tags"])})
+    small, large = sorted(r[-1] for r in samples.approx_tag_reach(spark, t).collect())
+    assert small == 9000 and abs(large - 60_000) <= 0.04 * 60_000
 
 
 def test_tag_recommendations_exclude_liked_tags(spark, sf001):

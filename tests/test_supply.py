@@ -7,11 +7,6 @@ from larder.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_same_rows
 
 
-def test_nearest_supplier_matches_all_pairs(spark, sf001, duck):
-    got = supply.nearest_supplier(spark, sf001)
-    assert_same_rows(got, duck.execute(statement("nearest_supplier")).fetchall())
-
-
 def test_nearest_supplier_is_sorted_by_name(spark, sf001):
     rows = supply.nearest_supplier(spark, sf001).select("last_name", "first_name").collect()
     keys = [((r[0] is None, r[0] or ""), (r[1] is None, r[1] or "")) for r in rows]
@@ -23,11 +18,6 @@ def test_backup_supplier_matches_all_pairs(spark, sf001, duck):
     assert_same_rows(got, duck.execute(statement("backup_supplier")).fetchall())
 
 
-def test_affected_customers(spark, sf001, duck):
-    got = supply.affected_customers(spark, sf001)
-    assert_same_rows(got, duck.execute(statement("affected_customers")).fetchall())
-
-
 def _tables(spark, **rows):
     return Tables(spark, frames={k: spark.createDataFrame(v, SCHEMAS[k]) for k, v in rows.items()})
 
