@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 #: Most labelled texts that a classifier is fitted on.
 TRAINING_ROWS = 20_000
 TREES, DEPTH, LASSO = 20, 3, 0.002
+STEPS = 500
 
 Rule = tuple[tuple[int, str, float], ...]
 
@@ -69,6 +71,25 @@ def holds(rule: Rule, names: list[str]) -> Column:
     return out.cast("double")
 
 
+def lasso(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression whose weights cost ``penalty`` each.
+
+    Accelerated proximal gradient steps over a bounded sample; the intercept is free.
+    """
+    x = np.hstack([np.ones((len(x), 1)), x])
+    pace = 4 / np.linalg.eigvalsh(x.T @ x / len(x))[-1]
+    weights = ahead = np.zeros(x.shape[1])
+    momentum = 1.0
+    for _ in range(STEPS):
+        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -500, 500))) - y
+        new = ahead - pace * (x.T @ error) / len(x)
+        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - pace * penalty, 0)
+        faster = (1 + (1 + 4 * momentum ** 2) ** 0.5) / 2
+        ahead = new + (momentum - 1) / faster * (new - weights)
+        weights, momentum = new, faster
+    return float(weights[0]), weights[1:]
+
+
 def fit(labelled: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS):
     """Learn from ``labelled(text, label)``; returns a function that adds ``score``.
 
@@ -89,12 +110,15 @@ def fit(labelled: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS):
     forest = RandomForestClassifier(featuresCol="statistics", numTrees=TREES, maxDepth=DEPTH,
                                     featureSubsetStrategy="0.5", minInstancesPerNode=5, seed=1).fit(train)
     rules = paths(forest.toDebugString)
-    applied = train.select("label", array_to_vector(F.array(*(holds(r, names) for r in rules))).alias("rules"))
-    weights = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=LASSO,
-                                 standardization=False, maxIter=60).fit(applied.cache())
-    applied.unpersist()
-    total = F.lit(float(weights.intercept))
-    for rule, weight in zip(rules, weights.coefficients.toArray()):
+    if not rules:  # no statistic tells the labels apart
+        constant = float(known["label"].mean())
+        return lambda documents: documents.withColumn("score", F.lit(constant))
+    values = known[names].to_numpy()
+    applied = np.stack([np.all([values[:, f] <= bound if sign == "<=" else values[:, f] > bound
+                                for f, sign, bound in rule], axis=0) for rule in rules], axis=1)
+    intercept, weights = lasso(applied.astype(float), known["label"].to_numpy(float), LASSO)
+    total = F.lit(intercept)
+    for rule, weight in zip(rules, weights):
         if weight:
             total = total + float(weight) * holds(rule, names)
 
