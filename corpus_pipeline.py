@@ -22,7 +22,7 @@ LEAST_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     score = quality.fit(quality.training_sample(docs, table(spark, source, "labels"), ~held_out()))
-    return score(docs).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return score(docs, "_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ Spark column expression, so scoring runs as part of any plan.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -62,11 +63,16 @@ def paths(trees: str) -> list[Rule]:
     return list(rules)
 
 
-def holds(rule: Rule, names: list[str]) -> Column:
-    """1.0 where all comparisons of a rule hold, else 0.0."""
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` as one expression that works out ``value`` once, wherever the planner moves it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def holds(rule: Rule, described: Column, names: list[str]) -> Column:
+    """1.0 where all comparisons of a rule hold for the struct ``described``, else 0.0."""
     out = F.lit(True)
     for feature, sign, bound in rule:
-        value = F.col(names[feature])
+        value = described[names[feature]]
         out = out & ((value <= bound) if sign == "<=" else (value > bound))
     return out.cast("double")
 
@@ -103,7 +109,7 @@ def fit(labelled: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS):
     kinds = known["label"].unique()
     if len(kinds) < 2:
         constant = float(kinds[0]) if len(kinds) else 0.5
-        return lambda documents: documents.withColumn("score", F.lit(constant))
+        return lambda documents, column="score": documents.withColumn(column, F.lit(constant))
 
     train = spark.createDataFrame(known).select(
         "label", *names, array_to_vector(F.array(*names)).alias("statistics"))
@@ -112,21 +118,21 @@ def fit(labelled: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS):
     rules = paths(forest.toDebugString)
     if not rules:  # no statistic tells the labels apart
         constant = float(known["label"].mean())
-        return lambda documents: documents.withColumn("score", F.lit(constant))
+        return lambda documents, column="score": documents.withColumn(column, F.lit(constant))
     values = known[names].to_numpy()
     applied = np.stack([np.all([values[:, f] <= bound if sign == "<=" else values[:, f] > bound
                                 for f, sign, bound in rule], axis=0) for rule in rules], axis=1)
     intercept, weights = lasso(applied.astype(float), known["label"].to_numpy(float), LASSO)
-    total = F.lit(intercept)
-    for rule, weight in zip(rules, weights):
-        if weight:
-            total = total + float(weight) * holds(rule, names)
-
-    def score(documents: DataFrame) -> DataFrame:
-        """``documents`` with ``score``, the probability of label 1."""
-        kept = [F.col(f"_row.`{c}`").alias(c) for c in documents.columns if c != "score"]
-        described = documents.select(F.struct("*").alias("_row"), *(c.alias(n) for n, c in statistics().items()))
-        return described.select(*kept, (1 / (1 + F.exp(-total))).alias("score"))
+    kept = [(float(weight), rule) for rule, weight in zip(rules, weights) if weight]
+
+    def probability(described: Column) -> Column:
+        total = sum((weight * holds(rule, described, names) for weight, rule in kept), F.lit(intercept))
+        return 1 / (1 + F.exp(-total))
+
+    def score(documents: DataFrame, column: str = "score") -> DataFrame:
+        """``documents`` with the probability of label 1 in ``column``."""
+        described = F.struct(*(c.alias(n) for n, c in statistics().items()))
+        return documents.withColumn(column, once(described, probability))
 
     return score
 

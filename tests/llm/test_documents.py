@@ -188,3 +188,13 @@ def test_pipeline_keeps_one_copy_and_all_clean_documents(spark, sf001):
     assert packed.select("doc_id").distinct().count() == docs.count()
     rejected = queries.table(spark, sf001, "labels").where("quality = 0")
     assert packed.join(rejected, "doc_id", "left_semi").select("doc_id").distinct().count() <= 0.05 * rejected.count()
+
+
+def test_a_filter_on_quality_describes_each_text_once(spark):
+    # Made-up texts: plain words against runs of marks.
+    rows = [(i, "plain words in a row" if i % 2 else "## @@ !! 77 %%", i % 2, "kept") for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, score string")
+    good = quality.fit(frame)(frame, "good").where("good >= 0.5").drop("good")
+    assert {(r.quality, r.score) for r in good.collect()} == {(1, "kept")} and good.count() == 20
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"\p{Lu}") == 1
