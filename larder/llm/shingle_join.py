@@ -9,7 +9,8 @@ No link is lost, and no group of copies is expanded into all its pairs:
    affects the speed, never the result.
 3. In each group that shares a shingle, all sets are compared with the smallest id.
    This joins most copies.  The rest meets in tiles of one shingle and one size band
-   (similar sets have similar sizes), but only across groups not yet joined.
+   (similar sets have similar sizes), but only across groups not yet joined.  All
+   shingles of a shared passage bring the same sets together; one of them is enough.
 4. Each set has a bitmap of the parities of its hashed shingles.  Every differing bit
    needs a differing shingle, so bit counts bound the overlap from above.  Large sets
    have a second, wider bitmap.  Only pairs within these bounds have their sorted sets
@@ -36,9 +37,10 @@ from larder.operators.graph import connected_components
 #: documents must have a shingle for it to count as frequent.
 SAMPLED_DOCUMENTS = 10_000
 FREQUENT = 5
-#: Bits of a set's bitmap, and of a second one for sets too large for the first.
+#: Bits of a set's bitmap, and of a second one for sets too large for the first:
+#: from about 1000 shingles on, 512 bits no longer tell unlike sets apart.
 BITS, WIDE_BITS = 512, 8192
-LARGE = 1500
+LARGE = 1000
 LAST = np.uint64(1 << 63)
 
 
@@ -151,6 +153,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
         .select("set", F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"),
                 "one.bits", "one.wide", "one.keys"), "shingle-classes")
     sizes = classes.select("id", "n", "bits")
+    large = classes.where("wide is not null").select("id", "n", "wide")
     keys = classes.select("id", F.explode("keys").alias("key"))
 
     def within(differing: Column, n: Column) -> Column:
@@ -163,14 +166,16 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
         return ((100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
                 & within(differing, F.col(f"{a}.n") + F.col(f"{b}.n")))
 
+    def wide_may_link(a: str, b: str) -> Column:
+        """The same by the wide bitmaps, which only large sets have."""
+        differing = F.aggregate(F.zip_with(f"{a}.wide", f"{b}.wide", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                                F.lit(0), lambda total, bits: total + bits)
+        return F.coalesce(within(differing, F.col(f"{a}.n") + F.col(f"{b}.n")), F.lit(True))
+
     def closer(pairs: DataFrame) -> DataFrame:
         """The pairs that the wide bitmaps of large sets don't rule out."""
-        wide = classes.where("wide is not null").select("id", "n", "wide")
-        x, y = (wide.select(F.col("id").alias(c), F.struct("n", "wide").alias(w)) for c, w in zip("ab", "xy"))
-        differing = F.aggregate(F.zip_with("x.wide", "y.wide", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                                F.lit(0), lambda total, bits: total + bits)
-        return (pairs.join(x, "a", "left").join(y, "b", "left")
-                .where(F.coalesce(within(differing, F.col("x.n") + F.col("y.n")), F.lit(True))).select("a", "b"))
+        x, y = (large.select(F.col("id").alias(c), F.struct("n", "wide").alias(w)) for c, w in zip("ab", "xy"))
+        return pairs.join(x, "a", "left").join(y, "b", "left").where(wide_may_link("x", "y")).select("a", "b")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         def cut(batches):
@@ -186,7 +191,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose sets are similar enough."""
-        pairs = materialize(closer(materialize(pairs, "shingle-pairs")), "close-pairs")
+        pairs = materialize(pairs, "close-pairs")
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
         sets = materialize(sets_of(ids), "shingle-sets")
 
@@ -214,7 +219,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
              .join(sizes.alias("x"), F.col("a") == F.col("x.id"))
              .join(sizes.alias("y"), F.col("b") == F.col("y.id"))
              .where(may_link("x", "y")).select("a", "b"))
-    links = linked(stars)
+    links = linked(closer(materialize(stars, "shingle-pairs")))
 
     def components(links: DataFrame) -> DataFrame:
         nodes = links.select(F.explode(F.array("a", "b")).alias("node"))
@@ -224,16 +229,21 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     joined = materialize(components(links), "joined")
     apart = (members.join(joined, F.col("id") == F.col("node"), "left")
              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    open_keys = (apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("key"))
+    # Shingles with the same sets, known by their number and two hashes, need one tile.
+    open_keys = (apart.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"),
+        F.bit_xor(F.xxhash64("id")).alias("hash"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("hash2"))
+        .where("low < high").groupBy("sets", "hash", "hash2").agg(F.min("key").alias("key")).select("key"))
     # Slightly wider than the ratio, so that rounding can't part a pair by two bands.
     band = F.floor(F.log("n") / (math.log(100 / min(percent, 99)) * 1.0001)).cast("int")
-    tiles = materialize(apart.join(open_keys, "key").join(sizes, "id").withColumn("band", band), "tiles")
+    tiles = materialize(apart.join(open_keys, "key").join(classes.select("id", "n", "bits", "wide"), "id")
+                        .withColumn("band", band), "tiles")
     # The larger set of a similar pair lies in the same band or the next one.
     larger = tiles.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"))))
     rest = (tiles.alias("x").join(larger.alias("y"), ["key", "band"])
             .where((F.col("x.component") != F.col("y.component"))
-                   & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & may_link("x", "y"))
+                   & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & may_link("x", "y")
+                   & wide_may_link("x", "y"))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     all_links = links.unionByName(linked(rest))
     joined = components(all_links)
