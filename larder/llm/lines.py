@@ -1,8 +1,9 @@
 """Remove boilerplate lines: those that a large share of a site's pages have.
 
-For each host, the pages that contain a line are divided by all its pages; copies of
-one text count as one page.  A line above the ratio is dropped from all pages but
-the first that has it (smallest doc_id), so no text leaves the corpus altogether.
+For each host, the pages that contain a line are divided by all its pages.  A page is
+a doc_id, so copies of a text count one by one.  A line above the ratio is dropped from
+all pages but the first that has it (smallest doc_id), so no text leaves the corpus
+altogether.
 Everything is a DataFrame operation; lines are counted by hashes.
 """
 
@@ -33,12 +34,12 @@ def without_boilerplate(pages: DataFrame, host: str = "source", ratio: float = R
     Null hosts form one host.  Rows without text or doc_id stay as they are.
     """
     keyed = pages.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64(host).alias("host"), F.xxhash64("text").alias("page"), "text")
-    totals = keyed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    lines = keyed.select("doc_id", "host", "page", F.explode(F.array_distinct(F.transform(
+        "doc_id", F.xxhash64(host).alias("host"), "text")
+    totals = keyed.select("host", "doc_id").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    lines = keyed.select("doc_id", "host", F.explode(F.array_distinct(F.transform(
         F.filter(_lines("text"), lambda x: F.trim(x) != ""), _key))).alias("line"))
-    common = (lines.groupBy("host", "line", "page").agg(F.min("doc_id").alias("first"))
-              .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+    common = (lines.distinct()
+              .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
               .where(F.col("n") >= least_pages).join(totals, "host")
               .where(F.col("n") > ratio * F.col("pages")).select("host", "line", "first"))
     cut = (lines.join(common, ["host", "line"]).where("doc_id != first")

@@ -93,9 +93,9 @@ def test_boilerplate_lines_equal_counting_by_hand(spark):
     pages, has, first = defaultdict(set), defaultdict(set), {}
     for i, text, source, _ in rows:
         if i is not None and text is not None:
-            pages[source].add(text)
+            pages[source].add(i)
             for line in {x.strip(" ") for x in text.split("\n")} - {""}:
-                has[source, line].add(text)
+                has[source, line].add(i)
                 first[source, line] = min(i, first.get((source, line), i))
 
     def cut(i, text, source):
@@ -113,6 +113,15 @@ def test_boilerplate_lines_equal_counting_by_hand(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_copies_of_a_page_count_one_by_one(spark):
+    # Made-up site: 700 copies of one page, and a line that only 4 of 1,000 pages have.
+    rows = [(i, "copied\npage") for i in range(700)]
+    rows += [(i, f"page {i}" + "\nrare" * (i < 704)) for i in range(700, 1000)]
+    frame = spark.createDataFrame([*rows, rows[-1], rows[-1]], "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = {r.doc_id: r.text for r in lines.without_boilerplate(frame).collect()}
+    assert found == {i: "" if 0 < i < 700 else text for i, text in rows}
+
+
 def test_urls_follow_rules_and_models(spark):
     # Made-up addresses; only .com and most .org pages are left to the models.
     known = [(f"https://w{i}.example.net/en/page-{i}", f"https://w{i}.example.net/spam/{i}") for i in range(300)]
