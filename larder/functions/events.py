@@ -19,15 +19,14 @@ def details_variant(col: str = "event_details") -> Column:
     """The parsed JSON; null unless the whole text is one valid JSON value.
 
     The parser stops after the first value and ignores what follows, so the text
-    is parsed as a member of an object, where trailing text is an error.  Only a
-    superfluous closing brace would pass; texts with several braces, or that are
-    no object, are therefore parsed as an array element too.
+    is parsed as a member of an object, where most trailing text is an error, and as
+    an array element.  What could follow in one (a closing brace, another member)
+    is an error in the other.
     """
     text = F.col(col)
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    simple = F.ltrim(text).startswith("{") & (F.length(text) - F.length(F.replace(text, F.lit("}"))) == 1)
     element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(simple | element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def field_text(variant: Column, name: str) -> Column:

@@ -195,7 +195,8 @@ def test_opt_in_corrections(spark):
     ('{"event": "search"}', True), (' {"event":"search"} ', True), ('{"event": "x", "event": "search"}', True),
     ('{"event": "search", "more": {"a": {}}}', True), ('{"event": "search"} trailing', False),
     ('{"event": "search"}}', False), ('{"event": "search"}]', False), ('{"event": "search"}, {"a": 1}', False),
-    ('{"event": "search"', False), ('{"event": "search"}} x', False), ("", False), (" ", False), ('1, "event": 2', False)])
+    ('{"event": "search"', False), ('{"event": "search"}} x', False), ("", False), (" ", False), ('1, "event": 2', False),
+    ('{"event":"search"},"x":1', False)])
 def test_only_a_whole_json_text_is_valid(spark, text, valid):
     at = dt.datetime(2024, 3, 1)
     t = tables(spark, website_activity=[(1, "s", at, text, at)])
