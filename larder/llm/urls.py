@@ -1,13 +1,13 @@
 """Judge URLs by rules, and where none applies by character language models.
 
 URLs that a rule allows or blocks teach two models of character sequences.  Each
-predicts a character from up to three before it, falling back smoothly to shorter
+predicts a character from up to five before it, falling back smoothly to shorter
 contexts where a longer one is rare.  A URL's score is the difference of its
 log-likelihoods under both models, divided by its length; the threshold is the score
 that best separates the taught URLs.
 
-Characters are folded to 39 symbols, so the counts of any number of URLs have at
-most 39**4 entries, and the finished table of differences takes 9 MB.
+All characters are kept apart, so the table of contexts grows with the URLs.  It stays
+in the cluster and is joined to the contexts of the URLs to score.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ import string
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Symbol 0 stands before a URL; digits are alike, and so are all other characters.
-LETTERS = string.ascii_lowercase + "0/.-_?=&#%:"
-SYMBOLS = len(LETTERS) + 2
-CONTEXT = 3
-OTHER = SYMBOLS - 1
+from larder.llm.storage import materialize
+
+VERDICTS = ("allow", "block")
+CONTEXT = 5
+#: Stands before a URL.
+START = "\n"
 
 
 class UrlRule(NamedTuple):
@@ -56,39 +55,42 @@ def with_rules(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     return pages.select("page_id", "url", "host", "path", name.alias("rule"), judged.alias("judged"))
 
 
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, OTHER)
-    for i, c in enumerate(LETTERS):
-        table[ord(c)] = table[ord(c.upper())] = i + 1
-    table[[ord(d) for d in string.digits]] = LETTERS.index("0") + 1
-    return table
-
+def windows(urls: DataFrame) -> DataFrame:
+    """``urls(url, ...)`` with one row for each character: it and those before, as ``window``."""
+    padded = F.split(F.concat(F.lit(START * CONTEXT), "url"), "")
+    # The outer transform binds the characters, so that they are split once for each URL.
+    cut = F.transform(F.array(padded), lambda chars: F.transform(
+        F.sequence(F.lit(1), F.size(chars) - CONTEXT),
+        lambda i: F.array_join(F.slice(chars, i, CONTEXT + 1), "")))
+    return urls.where("url != ''").withColumn("window", F.explode(cut[0]))
 
-def windows(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of every symbol with its context, and each URL's length."""
-    raw = pc.fill_null(urls, "").cast(pa.large_binary())
-    length = pc.binary_length(raw).to_numpy(zero_copy_only=False).astype(np.int64)
-    symbols = _symbol_table()[np.frombuffer(b"".join(raw.to_pylist()), np.uint8)]
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(length) - length, length)
-    code = np.zeros(len(symbols), np.int64)
-    for back in range(CONTEXT, -1, -1):
-        before = np.zeros(len(symbols), np.int64)
-        before[back:] = symbols[: len(symbols) - back]
-        code = code * SYMBOLS + np.where(place >= back, before, 0)
-    return code, length
 
+def chances(counts: DataFrame) -> DataFrame:
+    """Smoothed probability of each window's last character after the others.
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log-probability of each symbol after each context, from window counts.
-
-    The more different symbols follow a context, the more the next shorter one weighs.
+    ``counts(window, allow, block)`` says how often each verdict's URLs have a window;
+    the result has the probabilities under both models in the same columns.  The more
+    different characters follow a context, the more the next shorter one weighs.
     """
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
+    alphabet = counts.select(F.substring("window", -1, 1)).distinct().count()
+    shorter = None
     for order in range(CONTEXT + 1):
-        seen = counts.reshape(-1, *[SYMBOLS] * (order + 1)).sum(axis=0)
-        kinds = np.count_nonzero(seen, axis=-1, keepdims=True) + 1
-        chance = (seen + kinds * chance) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    return np.log(chance)
+        seen = counts.groupBy(F.substring("window", -order - 1, order + 1).alias("window")).agg(
+            F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+        # A context has at most as many rows as there are characters.
+        seen = seen.groupBy(F.substring("window", 1, order).alias("context")).agg(
+            F.collect_list(F.struct("window", "allow", "block")).alias("rows"),
+            *(F.sum(v).alias(f"{v}_all") for v in VERDICTS),
+            *((F.count_if(F.col(v) > 0) + 1).alias(f"{v}_kinds") for v in VERDICTS),
+        ).select("*", F.inline("rows"))
+        if shorter is None:
+            seen = seen.withColumns({f"{v}_shorter": F.lit(1 / max(1, alphabet)) for v in VERDICTS})
+        else:
+            seen = seen.join(shorter, F.substring("window", 2, order) == F.col("suffix"))
+        chance = {v: (F.col(v) + F.col(f"{v}_kinds") * F.col(f"{v}_shorter"))
+                  / (F.col(f"{v}_all") + F.col(f"{v}_kinds")) for v in VERDICTS}
+        shorter = seen.select(F.col("window").alias("suffix"), *(c.alias(f"{v}_shorter") for v, c in chance.items()))
+    return shorter.toDF("window", *VERDICTS)
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
@@ -97,49 +99,23 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     A null or empty url scores 0.  If rules teach one verdict only, all other URLs
     get it; if they teach none, all are allowed.
     """
-    spark = pages.sparkSession
     known = with_rules(pages, rules)
-
-    def count(batches):
-        for batch in batches:
-            for verdict in ("allow", "block"):
-                code, _ = windows(batch["url"].filter(pc.equal(batch["judged"], verdict)))
-                value, n = np.unique(code, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([verdict] * len(n), pa.string()), pa.array(value), pa.array(n)],
-                    ["judged", "code", "n"])
-
-    taught = known.where("judged is not null").select("url", "judged")
-    counts = (taught.mapInArrow(count, "judged string, code long, n long")
-              .groupBy("judged", "code").agg(F.sum("n").alias("n")).toPandas())
-
-    def model(verdict: str) -> np.ndarray:
-        own = counts[counts["judged"] == verdict]
-        seen = np.bincount(own["code"].to_numpy(np.int64), own["n"].to_numpy(float), SYMBOLS ** (CONTEXT + 1))
-        return log_probabilities(seen)
-
-    columns = known.columns
-    difference = spark.sparkContext.broadcast((model("allow") - model("block")).astype(np.float32).reshape(-1))
-
-    def score(batches):
-        for batch in batches:
-            code, length = windows(batch["url"])
-            total = np.append(0, np.cumsum(difference.value[code], dtype=float))
-            ends = np.cumsum(length)
-            value = (total[ends] - total[ends - length]) / np.maximum(1, length)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in columns), pa.array(value)], [*columns, "score"])
-
-    scored = known.mapInArrow(score, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in known.schema)
-                              + ", score double")
+    urls = materialize(known.groupBy("url").agg(
+        *(F.count_if(F.col("judged") == v).alias(v) for v in VERDICTS)), "urls")
+    counts = materialize(windows(urls).groupBy("window").agg(*(F.sum(v).alias(v) for v in VERDICTS)), "windows")
+    difference = chances(counts).select("window", (F.log("allow") - F.log("block")).alias("difference"))
+    # Rounded, so that the order of a sum does not matter.
+    scores = materialize(windows(urls).join(difference, "window").groupBy("url", *VERDICTS).agg(
+        F.round(F.avg("difference"), 9).alias("score")), "url-scores")
     # Scores of taught URLs in steps of 0.01 between -10 and 10: a bounded histogram.
     step = F.greatest(F.lit(-1000), F.least(F.lit(1000), F.floor(F.col("score") * 100)))
-    spread = (scored.where("judged is not null").groupBy(step.alias("step"))
-              .agg(F.count_if(F.col("judged") == "allow").alias("allow"),
-                   F.count_if(F.col("judged") == "block").alias("block")).orderBy("step").toPandas())
+    spread = (scores.where("allow + block > 0").groupBy(step.alias("step"))
+              .agg(*(F.sum(v).alias(v) for v in VERDICTS)).orderBy("step").toPandas())
     threshold = best_threshold(spread["step"], spread["allow"], spread["block"])
-    return scored.select("page_id", "host", "path", "rule", F.coalesce(
-        "judged", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")
+    return (known.join(scores.select("url", "score"), "url", "left")
+            .withColumn("score", F.coalesce("score", F.lit(0.0)))
+            .select("page_id", "host", "path", "rule", F.coalesce(
+                "judged", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score"))
 
 
 def best_threshold(step, allow, block) -> float:

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import itertools
 import random
 import re
 from collections import defaultdict
@@ -146,10 +147,27 @@ def test_urls_follow_rules_and_models(spark):
     assert {r.verdict for r in urls.judge_urls(frame, []).collect()} == {"allow"}
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).poisson(0.02, urls.SYMBOLS ** 4)
-    chance = np.exp(urls.log_probabilities(counts))
-    assert np.allclose(chance.sum(axis=-1), 1)
+def test_probabilities_sum_to_one(spark):
+    # Every text of two letters, so that both letters follow every context.
+    texts = ["".join(t) for t in itertools.product("ab", repeat=urls.CONTEXT + 1)]
+    frame = spark.createDataFrame([(t, n % 3, n % 7) for n, t in enumerate(texts)], "url string, allow long, block long")
+    counts = urls.windows(frame).groupBy("window").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    sums = defaultdict(lambda: np.zeros(2))
+    for r in urls.chances(counts).collect():
+        sums[r.window[:-1]] += (r.allow, r.block)
+    assert len(sums) == 2 ** (urls.CONTEXT + 1) - 1
+    assert np.allclose(list(sums.values()), 1)
+
+
+def test_urls_that_differ_in_digits_or_letters_score_apart(spark):
+    # Made-up addresses: the digit, the letter or the character five places back tells the verdict.
+    pairs = [("/7", "/8"), ("/\u0436", "/\u0448"), ("/k-----", "/m-----")]
+    taught = [f"http://{i}.{site}{end}" for i in range(20) for pair in pairs
+              for site, end in zip(("example.net/en", "example.net/fr"), pair)]
+    asked = [f"http://q.com{end}" for pair in pairs for end in pair]
+    frame = spark.createDataFrame(list(enumerate(taught + asked)), "page_id long, url string")
+    score = {r.page_id - len(taught): r.score for r in urls.judge_urls(frame, queries.URL_RULES).collect()}
+    assert all(score[i] > score[i + 1] for i in (0, 2, 4))
 
 
 def test_quality_on_held_out_documents(spark, sf001):
