@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (byte_bpe, lines, neighbours, packing, quality, shingle_join, token_files, top_k, urls,
-                        warc)
+from larder.llm import (byte_bpe, licenses, lines, manifest, neighbours, packing, quality, shingle_join, token_files,
+                        top_k, urls, variants, warc)
 from larder.llm.storage import materialize
 from larder.llm.tokens import default_tokenizer, encode_documents, text_slices
 
@@ -157,3 +157,45 @@ def judged_pages(spark: SparkSession, source: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """All documents without the lines that their source repeats on many pages."""
     return lines.without_boilerplate(table(spark, source, "documents").select("doc_id", "source", "text"))
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Forms of all words of five letters and more that the documents have three times.
+
+    One of 97 words of a document loses a letter first, so that there are typing errors to find.
+    """
+    counts = variants.word_counts(table(spark, source, "documents"), damage=97)
+    return variants.group_variants(counts.where((F.length("word") >= 5) & (F.col("n") >= 3)))
+
+
+#: Phrases that name a license, by label.
+LICENSE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
+
+
+def licensed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """License wording in all documents; the score is its share of a document's words."""
+    found = licenses.find_licenses(table(spark, source, "documents"), LICENSE_PHRASES)
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"),
+        labels(F.concat("phrases", "licenses")).alias("labels"),
+        (F.col("covered") / F.greatest("n_words", F.lit(1))).alias("score"))
+
+
+def proven_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Prove every document against the Merkle root of all, one in seven with a changed length."""
+    documents = table(spark, source, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    records = documents.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"),
+                               leaf(F.col("n_chars")).alias("leaf"),
+                               F.when(changed, leaf(F.col("n_chars") + 1)).alias("now"))
+    return manifest.verify(records.withColumn("now", F.coalesce("now", "leaf"))).withColumnRenamed("key", "doc_id")
