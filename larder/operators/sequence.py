@@ -1,97 +1,51 @@
-"""Number rows within groups in a given order, even when one group is huge.
+"""Order rows within groups, even when one group is huge.
 
-A window ``row_number() over (partition by g order by o)`` sends every row of a
-group to one task; a click stream where one crawler session holds a tenth of
-all rows would put that tenth on a single executor.  Instead:
+A window over whole groups sends every row of a group to one task; a click stream
+where one crawler session holds a tenth of all rows would put that tenth on a single
+executor.  Here a group is cut into slots of its order, such as the hours of a
+session's events, and windows only see the rows of one slot.  What must pass from slot
+to slot is one small row for each: how many rows it has, or its first and last one.
+Those rows come from map-side aggregates.
 
-1. range-partition the rows by ``(g, o...)`` - Spark samples the keys, so one
-   large group is cut into several consecutive partitions;
-2. number rows inside each partition in order (an Arrow-batched pandas step
-   that keeps a running counter per group);
-3. a group that continues from earlier partitions is the *first* group of each
-   later partition, so at most one offset per partition is needed; offsets are
-   a table of at most ``numPartitions`` rows, broadcast and added back.
-
-The numbered layout is checkpointed (reliably, in ``spark.checkpoint.dir``)
-between steps 2 and 3 so offsets and rows always come from the same layout.
-
-The result equals the window's numbering; rows that are equal in every order
+A slot must never decrease in the given order.  Rows that are equal in every order
 column are interchangeable.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from larder.session import work_root
 
+def hour_slot(ts: str) -> Column:
+    """The clock hour of a zone-less timestamp, as hours since 1970."""
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
-def _local_numbers(group: str):
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        last_key, count = None, 0
-        started = False
-        for pdf in batches:
-            keys = pdf[group].to_numpy(dtype=object)
-            n = len(keys)
-            if n == 0:
-                continue
-            # Group boundaries inside the batch (None equals None).
-            same = np.empty(n, dtype=bool)
-            prev = np.empty(n, dtype=object)
-            prev[0] = last_key
-            prev[1:] = keys[:-1]
-            same[:] = [a == b for a, b in zip(keys, prev)]
-            if not started:
-                same[0] = False
-                started = True
-            starts = ~same
-            run_id = np.cumsum(starts)
-            idx = np.arange(n)
-            first_idx = np.maximum.accumulate(np.where(starts, idx, 0))
-            local = idx - first_idx + 1
-            # The run continuing from the previous batch keeps counting.
-            if not starts[0]:
-                local[run_id == 0] += count
-            last_key = keys[-1]
-            count = int(local[-1])
-            out = pdf.copy()
-            out["_pid"] = np.int32(pid)
-            out["_local"] = local.astype(np.int64)
-            yield out
-    return number
 
-
-def number_within(df: DataFrame, group: str, order: list[str], out: str = "seq",
-                  num_partitions: int | None = None) -> DataFrame:
+def number_within(df: DataFrame, group: str, order: list, slot: Column, out: str = "seq") -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``group`` value (null is a group) in ``order``."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                              T.StructField("_local", T.LongType())])
-    # The layout must be identical for the offsets and for the rows they fix:
-    # range bounds come from sampling, and an upstream shuffle need not
-    # replay rows in the same order.  A reliable checkpoint pins it (and lets a
-    # lost executor recover without re-sampling).
-    work_root(spark)
-    local = laid.mapInPandas(_local_numbers(group), schema).checkpoint(eager=True)
-    # Per partition and group: rows held.  Only a partition's first group can
-    # continue from earlier partitions, so the offset table has at most one
-    # row per partition.
-    counts = local.groupBy("_pid", group).agg(F.max("_local").alias("_n"))
-    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.sum("_n").over(w))
-               .where(F.col("_offset") > 0)
-               .select(F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), "_offset"))
-    joined = local.join(F.broadcast(offsets),
-                        (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup")),
-                        "left")
-    return joined.select(*df.columns, (F.col("_local") + F.coalesce("_offset", F.lit(0))).alias(out))
-
+    rows = df.withColumn("_slot", slot)
+    earlier = Window.partitionBy(group).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(group, "_slot").agg(F.count("*").alias("_rows"))
+              .select(F.col(group).alias("_group"), F.col("_slot").alias("_at"),
+                      F.sum("_rows").over(earlier).alias("_before"))
+              .where("_before > 0"))
+    local = F.row_number().over(Window.partitionBy(group, "_slot").orderBy(*order))
+    return (rows.withColumn("_local", local)
+            .join(before, F.col(group).eqNullSafe(F.col("_group")) & F.col("_slot").eqNullSafe(F.col("_at")), "left")
+            .select(*df.columns, (F.col("_local") + F.coalesce("_before", F.lit(0))).alias(out)))
+
+
+def steps_within(df: DataFrame, group: str, order: list[str], slot: Column, value: str) -> DataFrame:
+    """``group, previous, next``: the ``value`` of every row of a group but its first, after the one before."""
+    rows = df.select(group, slot.alias("_slot"), *order, value)
+    inside = rows.select(group, F.lag(value).over(Window.partitionBy(group, "_slot").orderBy(*order)).alias("previous"),
+                         F.col(value).alias("next"),
+                         F.row_number().over(Window.partitionBy(group, "_slot").orderBy(*order)).alias("_n"))
+    row = F.struct(*order, value)
+    ends = rows.groupBy(group, "_slot").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    last = F.lag("last").over(Window.partitionBy(group).orderBy("_slot"))
+    between = ends.select(group, last.alias("_last"), F.col(f"first.{value}").alias("next")).where("_last is not null")
+    return inside.where("_n > 1").drop("_n").unionByName(
+        between.select(group, F.col(f"_last.{value}").alias("previous"), "next"))

@@ -100,49 +100,60 @@ def _level_for(radius_deg: Column) -> Column:
 
 
 def nearest_sites(queries: DataFrame, sites: DataFrame, *, positive_only: bool = False,
-                  small_sites: bool = False) -> DataFrame:
+                  small_sites: bool = False, other_owner: bool = False) -> DataFrame:
     """All sites at the minimum great-circle distance from each query point.
 
     ``queries``: columns ``qid, lat, lon``; ``sites``: ``sid, lat, lon``.  Both
     must have non-null coordinates; ids should be unique per frame (callers
     pass distinct points).  With ``positive_only`` a site at distance 0 from
-    the query is ignored.  Returns ``qid, sid, distance_m``; several rows per
-    query when sites tie.  Queries without any eligible site are absent.
+    the query is ignored.  With ``other_owner`` both frames have a column ``owner``
+    and a site with the query's own (not null) is ignored.  Returns ``qid, sid,
+    distance_m``; several rows per query when sites tie.  Queries without any eligible
+    site are absent.
 
     With ``small_sites`` the per-cell site tables are broadcast after a row
     count check (see ``checked_broadcast``), so the query side is never
     shuffled for the search.
     """
-    site_cells = _site_cells(sites.select("sid", "lat", "lon"))
+    if not other_owner:
+        queries, sites = (x.withColumn("owner", F.lit(None).cast("long")) for x in (queries, sites))
+    site_cells = _site_cells(sites.select("sid", "lat", "lon", "owner"))
     if small_sites:
         site_cells = checked_broadcast(site_cells)
 
     # Phase 1: an upper bound from two representatives of the query's own cell
     # at each level; the single world cell guarantees one exists.
     reps = (site_cells.groupBy("level", "ilat", "ilon")
-            .agg(F.min(F.struct("lat", "lon", "sid")).alias("r1"),
-                 F.max(F.struct("lat", "lon", "sid")).alias("r2")))
+            .agg(F.min(F.struct("lat", "lon", "sid", "owner")).alias("r1"),
+                 F.max(F.struct("lat", "lon", "sid", "owner")).alias("r2")))
     if small_sites:
         reps = checked_broadcast(reps)
-    q_cells = _site_cells(queries.select("qid", "lat", "lon"))
+    q_cells = _site_cells(queries.select("qid", "lat", "lon", "owner"))
     probe = q_cells.join(reps, ["level", "ilat", "ilon"])
     d1 = haversine_m("lat", "lon", "r1.lat", "r1.lon")
     d2 = haversine_m("lat", "lon", "r2.lat", "r2.lon")
     if positive_only:
         d1 = F.when(d1 > 0, d1)
         d2 = F.when(d2 > 0, d2)
-    bounds = (probe.select("qid", "lat", "lon", F.least(d1, d2).alias("d"))
-              .groupBy("qid", "lat", "lon").agg(F.min("d").alias("bound_m"))
+    bound = F.min("d")
+    if other_owner:
+        d1, d2 = (F.when(~F.equal_null("owner", f"{r}.owner") | F.col("owner").isNull(), d)
+                  for d, r in ((d1, "r1"), (d2, "r2")))
+        # Where all representatives are the query's own, the whole sphere is searched.
+        bound = F.coalesce(bound, F.lit(math.pi * EARTH_RADIUS_M))
+    bounds = (probe.select("qid", "lat", "lon", "owner", F.least(d1, d2).alias("d"))
+              .groupBy("qid", "lat", "lon", "owner").agg(bound.alias("bound_m"))
               .where(F.col("bound_m").isNotNull()))
 
     # Phase 2: search every cell that may hold a site within the bound.
     radius_deg = F.degrees(F.col("bound_m") / EARTH_RADIUS_M)
     search = (bounds.withColumn("level", _level_for(radius_deg))
-              .select("qid", "lat", "lon", "bound_m", "level",
+              .select("qid", "lat", "lon", "owner", "bound_m", "level",
                       F.inline(_covering_cells(F.col("lat"), F.col("lon"), radius_deg, F.col("level")))))
     s = site_cells.select("sid", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-                          "level", "ilat", "ilon")
-    cand = (search.join(s, ["level", "ilat", "ilon"])
+                          F.col("owner").alias("s_owner"), "level", "ilat", "ilon")
+    own = F.coalesce(F.col("owner") == F.col("s_owner"), F.lit(False))
+    cand = (search.join(s, ["level", "ilat", "ilon"]).where(~own)
             .select("qid", "sid", "bound_m",
                     haversine_m("lat", "lon", "s_lat", "s_lon").alias("distance_m")))
     cand = cand.where(F.col("distance_m") <= F.col("bound_m") * (1 + _PAD) + _PAD)

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from larder.functions.events import (KNOWN_EVENTS, details_variant, epoch_micros, epoch_seconds,
                                      field_is_text, hour_start, week_start, with_event_fields)
-from larder.operators.sequence import number_within
+from larder.operators.sequence import hour_slot, number_within, steps_within
 from larder.plans.nutrition import recipe_nutrition_all
 from larder.session import work_root
 from larder.sources.tables import Tables, as_tables
@@ -437,7 +437,8 @@ def session_event_sequence(spark: SparkSession, source) -> DataFrame:
     """Every event numbered within its session in (timestamp, event_id) order."""
     t = as_tables(spark, source)
     ev = t.website_activity.select("session_id", "event_id", "event_timestamp")
-    numbered = number_within(ev, "session_id", ["event_timestamp", "event_id"], out="event_order")
+    numbered = number_within(ev, "session_id", ["event_timestamp", "event_id"], hour_slot("event_timestamp"),
+                             out="event_order")
     return numbered.select("session_id", "event_id", "event_timestamp",
                            F.col("event_order").cast("int").alias("event_order"),
                            F.to_date("event_timestamp").alias("event_date"))
@@ -449,10 +450,8 @@ def recipe_view_transitions(spark: SparkSession, source) -> DataFrame:
     v = (parsed_events(t, distinct=True)
          .where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull())
          .select("session_id", "event_timestamp", "event_id", "recipe_id"))
-    numbered = number_within(v, "session_id", ["event_timestamp", "event_id"], out="n")
-    a = numbered.select("session_id", F.col("n").alias("k"), F.col("recipe_id").alias("from_recipe"))
-    b = numbered.select("session_id", (F.col("n") - 1).alias("k"), F.col("recipe_id").alias("to_recipe"))
-    # Joining on (session, position) spreads even the largest session evenly.
-    steps = a.join(b, ["session_id", "k"]).where(F.col("from_recipe") != F.col("to_recipe"))
+    steps = (steps_within(v, "session_id", ["event_timestamp", "event_id"], hour_slot("event_timestamp"), "recipe_id")
+             .withColumnsRenamed({"previous": "from_recipe", "next": "to_recipe"})
+             .where(F.col("from_recipe") != F.col("to_recipe")))
     return (steps.groupBy("from_recipe", "to_recipe")
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions")))

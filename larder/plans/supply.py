@@ -225,7 +225,7 @@ def nearest_supplier_by_city(spark: SparkSession, source) -> DataFrame:
 
 # --------------------------------------------------------- backup supplier
 
-def _supplier_rows_trimmed(t: Tables) -> DataFrame:
+def supplier_places(t: Tables) -> DataFrame:
     """Suppliers left-joined to every gazetteer row equal after upper(trim())
     on both sides; location label as typed ("city, state")."""
     s = t.supplier_info.withColumn(
@@ -238,7 +238,7 @@ def _supplier_rows_trimmed(t: Tables) -> DataFrame:
 def _backup_pairs(t: Tables) -> DataFrame:
     """(main row, backup row) pairs at the smallest positive distance per main
     supplier, ties and fan-out repeats kept."""
-    rows = _supplier_rows_trimmed(t)
+    rows = supplier_places(t)
     located = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     points = located.select("lat", "lon").distinct().withColumn("pid", F.struct("lat", "lon"))
     # Nearest other point at a positive distance, all tied points kept.

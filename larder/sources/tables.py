@@ -70,6 +70,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("event_details", T.StringType()),
         T.StructField("received_at", T.TimestampNTZType()),
     ]),
+    "supplier_capacity": T.StructType([
+        T.StructField("supplier_id", T.LongType()),
+        T.StructField("max_customers", T.LongType()),
+    ]),
+    "event_visitor": T.StructType([
+        T.StructField("event_id", T.LongType()),
+        T.StructField("visitor_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+    ]),
 }
 
 
@@ -83,7 +92,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The nine warehouse tables, read lazily from a folder or given as DataFrames.
+    """The warehouse tables, read lazily from a folder or given as DataFrames.
 
     ``Tables(spark, "/data/warehouse")`` reads ``/data/warehouse/<name>.parquet``;
     ``Tables(spark, frames={"customer_data": df, ...})`` wraps DataFrames the

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from larder.operators.cooccurrence import itemset_counts
-from larder.operators.sequence import number_within
+from larder.operators.sequence import number_within, steps_within
 from larder.operators.spatial import nearest_sites, pairs_within
 
 
@@ -51,10 +51,10 @@ def test_nearest_sites_matches_brute_force(spark):
     assert pairs == want
 
 
-def test_number_within_handles_a_group_larger_than_a_partition(spark):
+def test_numbers_within_groups_run_on_from_slot_to_slot(spark):
     rows = [("hot", i % 97, i) for i in range(3000)] + [(None, 1, 1), (None, 0, 2)] + [(f"s{i}", 0, i) for i in range(50)]
     df = spark.createDataFrame(rows, "g string, t long, id long").repartition(5)
-    got = number_within(df, "g", ["t", "id"], num_partitions=7).collect()
+    got = number_within(df, "g", ["t", "id"], F.floor(F.col("t") / 5)).collect()
     by_group = {}
     for r in got:
         by_group.setdefault(r.g, []).append((r.t, r.id, r.seq))
@@ -65,6 +65,15 @@ def test_number_within_handles_a_group_larger_than_a_partition(spark):
     assert df.where(F.col("g") == "hot").count() == 3000
 
 
+def test_steps_cross_slots(spark):
+    rng = random.Random(6)
+    rows = [(g, rng.randint(0, 99), i, rng.choice("abc")) for g in "xyz" for i in range(rng.choice([1, 40]))]
+    df = spark.createDataFrame(rows, "g string, t long, id long, v string")
+    got = Counter(tuple(r) for r in steps_within(df, "g", ["t", "id"], F.floor(F.col("t") / 7), "v").collect())
+    ordered = sorted(rows)
+    assert got == Counter((a[0], a[3], b[3]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0])
+
+
 def test_components_of_long_chains_and_random_graphs(spark):
     from larder.operators.graph import connected_components
 
