@@ -4,9 +4,10 @@ No link is lost, and no group of copies is expanded into all its pairs:
 
 1. Documents with equal sets are one class; only one of them is compared further.
 2. Two sets can only be similar enough if they share one of their first shingles in
-   a common order (prefix filter).  Frequent shingles of a bounded sample come last
-   in this order, so common passages seldom bring documents together; the sample
-   affects the speed, never the result.
+   a common order (prefix filter).  The order is that of the shingles' hashes, but
+   shingles that several documents have come last, so common passages seldom bring
+   documents together.  Documents are counted for the low hashes only, where the first
+   shingles lie.  Counts affect the speed, never the result.
 3. In each group that shares a shingle, all sets are compared with the smallest id.
    This joins most copies.  The rest meets in tiles of one shingle and one size band
    (similar sets have similar sizes), but only across groups not yet joined.  All
@@ -33,10 +34,10 @@ from larder.llm.storage import materialize
 from larder.llm.tokens import text_slices
 from larder.operators.graph import connected_components
 
-#: Documents whose shingles are counted to order them, and how many of these
-#: documents must have a shingle for it to count as frequent.
-SAMPLED_DOCUMENTS = 10_000
-FREQUENT = 5
+#: How many documents must have a shingle for it to count as frequent, and most frequent
+#: shingles that tasks are told of (8 bytes each); of more, the most frequent ones.
+FREQUENT = 8
+MOST_FREQUENT = 1 << 23
 #: Bits of a set's bitmap, and of a second one for sets too large for the first:
 #: from about 1000 shingles on, 512 bits no longer tell unlike sets apart.
 BITS, WIDE_BITS = 512, 8192
@@ -80,7 +81,8 @@ def shingle_sets(texts: pa.Array, words: int, frequent: np.ndarray) -> tuple[np.
             hashed[rest] = _mixed(hashed[rest] + own[first[rest] + i])
     hashed >>= np.uint64(1)
     if len(frequent):
-        hashed[np.isin(hashed, frequent)] |= LAST
+        at = np.searchsorted(frequent, hashed)
+        hashed[frequent[np.minimum(at, len(frequent) - 1)] == hashed] |= LAST
     for a, b in zip(starts[:-1], starts[1:]):
         hashed[a:b].sort()
     new = np.ones(len(hashed), bool)
@@ -95,21 +97,28 @@ def parity_bitmap(sets: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
-    """Shingles of at least ``FREQUENT`` documents of a bounded sample."""
-    every = max(1, documents.count() // SAMPLED_DOCUMENTS)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+def frequent_shingles(documents: DataFrame, words: int, percent: int) -> np.ndarray:
+    """Frequent shingles among those with low hashes.
+
+    Twice as many are counted as the prefix filter needs of a set.
+    """
+    lowest = np.uint64(min(2 * (100 - percent), 100) * (int(LAST) // 100))
 
     def count(batches):
         for batch in batches:
-            sets, _ = shingle_sets(batch["text"], words, np.empty(0))
-            value, n = np.unique(sets, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value.astype(np.int64)), pa.array(n)], ["shingle", "n"])
+            for part in text_slices(batch, "text"):
+                sets, _ = shingle_sets(part["text"], words, np.empty(0))
+                value, n = np.unique(sets[sets < lowest], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value.astype(np.int64)), pa.array(n)], ["shingle", "n"])
 
-    # At most (shingles of the sample) / FREQUENT rows reach the driver.
-    rows = (sample.mapInArrow(count, "shingle long, n long").groupBy("shingle")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.uint64))
+    found = materialize(documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
+                        .agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT), "frequent-shingles")
+    # How many shingles there are of each frequency up to 1000, from the highest on.
+    spread = (found.groupBy(F.least("n", F.lit(1000)).alias("n")).agg(F.count("*").alias("shingles"))
+              .orderBy(F.desc("n")).toPandas())
+    fits = spread["n"][spread["shingles"].cumsum() <= MOST_FREQUENT]
+    rows = found.where(F.col("n") >= int(fits.min())).select("shingle").toPandas() if len(fits) else None
+    return np.empty(0, np.uint64) if rows is None else np.sort(rows["shingle"].to_numpy(np.uint64))
 
 
 def _list(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -124,12 +133,13 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     lead to.  Documents without words stand alone; a null doc_id has no component.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    frequent = frequent_shingles(documents, words)
+    frequent = documents.sparkSession.sparkContext.broadcast(
+        frequent_shingles(documents, words, percent))
 
     def describe(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets, starts = shingle_sets(part["text"], words, frequent)
+                sets, starts = shingle_sets(part["text"], words, frequent.value)
                 size = np.diff(starts)
                 keys = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
                 ends = np.cumsum(keys)
@@ -181,7 +191,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
         def cut(batches):
             for batch in batches:
                 for part in text_slices(batch, "text"):
-                    sets, starts = shingle_sets(part["text"], words, frequent)
+                    sets, starts = shingle_sets(part["text"], words, frequent.value)
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], pa.array([sets[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])],
                                                   pa.binary())], ["id", "set"])
@@ -236,16 +246,15 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
         .where("low < high").groupBy("sets", "hash", "hash2").agg(F.min("key").alias("key")).select("key"))
     # Slightly wider than the ratio, so that rounding can't part a pair by two bands.
     band = F.floor(F.log("n") / (math.log(100 / min(percent, 99)) * 1.0001)).cast("int")
-    tiles = materialize(apart.join(open_keys, "key").join(classes.select("id", "n", "bits", "wide"), "id")
+    tiles = materialize(apart.join(open_keys, "key").join(sizes, "id")
                         .withColumn("band", band), "tiles")
     # The larger set of a similar pair lies in the same band or the next one.
     larger = tiles.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"))))
     rest = (tiles.alias("x").join(larger.alias("y"), ["key", "band"])
             .where((F.col("x.component") != F.col("y.component"))
-                   & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & may_link("x", "y")
-                   & wide_may_link("x", "y"))
+                   & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & may_link("x", "y"))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    all_links = links.unionByName(linked(rest))
+    all_links = links.unionByName(linked(closer(materialize(rest, "tile-pairs"))))
     joined = components(all_links)
     classes = (classes.select("set", "id").join(joined, F.col("id") == F.col("node"), "left")
                .select("set", F.coalesce("component", "id").alias("component_id")))
