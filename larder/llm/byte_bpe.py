@@ -9,7 +9,8 @@ are encoded again.
 
 Texts are first split by a pattern; each match is encoded separately.  No match
 holds a visible character followed by white space, so a text's ids are those of
-its words (with the white space before them), which are remembered.
+its words (with the white space before them).  What was found out about a word is
+remembered, so that most words of a text cost one look-up.
 """
 
 from __future__ import annotations
@@ -26,25 +27,32 @@ from pyarrow import fs
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python also counts U+001C to U+001F as white space; the pattern doesn't.
 _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-#: Most words, and most pairs of tokens, that one worker remembers.
-REMEMBERED = 250_000
+#: Most words of either generation, and most pairs of tokens, that one worker remembers.
+REMEMBERED = 400_000
 REMEMBERED_LENGTH = 64
 
 
-class _Words(dict):
-    """Ids of words, found at their first use."""
+class Remembered(dict):
+    """What ``find`` says of words, found at their first use.
+
+    When the memory is full, it becomes the older generation and only words that are
+    used again leave it for the new one; frequent words are never found twice.
+    """
 
     def __init__(self, find):
         super().__init__()
-        self.find = find
+        self.find, self.older = find, {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.find(word)
+    def __missing__(self, word: str):
+        found = self.older.get(word)
+        if found is None:
+            found = self.find(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
-            self[word] = ids
-        return ids
+            self[word] = found
+        return found
 
 
 class ByteBpe:
@@ -58,9 +66,7 @@ class ByteBpe:
         self.bytes_of = {i: b for b, i in ranks.items()}
         self.longest = max(map(len, ranks))
         self.split = regex.compile(pattern).findall
-        self.matches = _Words(lambda match: tuple(self.encode_bytes(match.encode())))
-        self.words = _Words(lambda word: tuple(chain.from_iterable(
-            map(self.matches.__getitem__, self.split(word)))))
+        self.words, self.described = Remembered(self.encode_word), Remembered(self.describe)
         self.tokens = ahocorasick.Automaton()
         for data, rank in ranks.items():
             self.tokens.add_word(data.decode("latin-1"), (len(data), rank))
@@ -99,8 +105,17 @@ class ByteBpe:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else Prefixes(self, data).ids()
 
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Ids of a word with the white space before it."""
+        return tuple(chain.from_iterable(self.encode_bytes(match.encode()) for match in self.split(word)))
+
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.words.__getitem__, _WORDS.findall(text))))
+        return list(chain.from_iterable(map(self.words.__getitem__, words_of(text))))
+
+    def describe(self, word: str) -> tuple[int, bytes, bytes]:
+        """How many ids a word has, these in decimal, and the bytes they decode to."""
+        ids = self.encode_word(word)
+        return len(ids), b",".join([b"%d" % i for i in ids]), self.decode(ids)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -169,6 +184,11 @@ class Prefixes:
         return out[::-1]
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text, each with the white space before it."""
+    return _WORDS.findall(text)
+
+
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> ByteBpe:
     """Read a rank file: one base64 token and its rank a line."""

@@ -105,18 +105,21 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def byte_token_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Encode all documents with byte-level BPE, decode the ids and digest both."""
+    """Encode all documents with byte-level BPE, decode the ids and digest both.
+
+    Every row gives one; null and empty texts have no ids.
+    """
     path = default_tokenizer(BYTE_VOCABULARY)
 
     def run(batches):
-        bpe = byte_bpe.vocabulary(path)
+        look_up = byte_bpe.vocabulary(path).described.__getitem__
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
                 for text in part["text"].to_pylist():
-                    ids = bpe.encode(text or "")
-                    rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                                 hashlib.sha256(bpe.decode(ids)).hexdigest()))
+                    counts, ids, decoded = zip(*map(look_up, byte_bpe.words_of(text))) if text else ((), (), ())
+                    rows.append((sum(counts), hashlib.sha256(b",".join(ids)).hexdigest(),
+                                 hashlib.sha256(b"".join(decoded)).hexdigest()))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *(pa.array(c) for c in zip(*rows))],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

@@ -1,5 +1,6 @@
 """Token files, packing and byte-level BPE against the libraries and by round trip."""
 
+import hashlib
 import io
 import os
 import random
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from larder.llm import queries
+from larder.llm import byte_bpe, queries
 from larder.llm.byte_bpe import PATTERN, Prefixes, vocabulary
 from larder.llm.packing import plan_windows
 from larder.llm.shingle_join import shingle_sets
@@ -132,6 +133,30 @@ def test_byte_tokens_equal_the_library_and_decode(spark, documents):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_words_are_remembered_within_bounds(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
+    asked = []
+    memory = byte_bpe.Remembered(lambda word: asked.append(word) or word.upper())
+    text = "a b a c a d a e a f a g a".split()
+    assert [memory[w] for w in text] == [w.upper() for w in text]
+    assert asked == list("abcdefg") and len(memory) <= 3 and len(memory.older) <= 3
+
+
+def test_digests_of_byte_tokens_equal_the_library(spark, tmp_path):
+    import tiktoken
+
+    ranks = vocabulary(default_tokenizer(queries.BYTE_VOCABULARY)).ranks
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = [(i, t, 0) for i, t in enumerate([*ODD, *ODD, None, "", " double  spaces \n \n end " * 40_000])]
+    spark.createDataFrame(rows, "doc_id long, text string, n_tokens int").write.parquet(f"{tmp_path}/documents.parquet")
+    want = []
+    for i, text, _ in rows:
+        ids = library.encode_ordinary(text or "")
+        want.append((i, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                     hashlib.sha256((text or "").encode()).hexdigest()))
+    assert sorted(tuple(r) for r in queries.byte_token_round_trip(spark, str(tmp_path)).collect()) == want
+
+
 def test_appends_and_edits_equal_encoding_again():
     bpe = vocabulary(default_tokenizer(queries.BYTE_VOCABULARY))
     random.seed(5)
