@@ -3,7 +3,8 @@
 For each host, the pages that contain a line are divided by all its pages.  A page is
 a doc_id, so copies of a text count one by one.  A line above the ratio is dropped from
 all pages but the first that has it (smallest doc_id), so no text leaves the corpus
-altogether.
+altogether.  The ratio decides alone, on small hosts too; only a line that no second page
+repeats is never boilerplate.
 Everything is a DataFrame operation; lines are counted by hashes.
 """
 
@@ -13,9 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest share of a host's pages that may have a line.
-RATIO = 0.01
-#: A line on fewer pages is no boilerplate, however small the host.
-LEAST_PAGES = 3
+RATIO = 0.05
 
 
 def _lines(text: str) -> Column:
@@ -27,10 +26,10 @@ def _key(line: Column) -> Column:
 
 
 def without_boilerplate(pages: DataFrame, host: str = "source", ratio: float = RATIO,
-                        least_pages: int = LEAST_PAGES) -> DataFrame:
+                        keep_first: bool = True) -> DataFrame:
     """``pages(doc_id, text, host, ...)`` with such lines cut out of ``text``.
 
-    Adds ``dropped_lines``.  Lines are compared without outer spaces; blank ones stay.
+    Adds ``dropped_lines``.  With ``keep_first`` off, such lines leave all pages.  Lines are compared without outer spaces; blank ones stay.
     Null hosts form one host.  Rows without text or doc_id stay as they are.
     """
     keyed = pages.where("doc_id is not null and text is not null").select(
@@ -40,9 +39,9 @@ def without_boilerplate(pages: DataFrame, host: str = "source", ratio: float = R
         F.filter(_lines("text"), lambda x: F.trim(x) != ""), _key))).alias("line"))
     common = (lines.distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-              .where(F.col("n") >= least_pages).join(totals, "host")
+              .where("n > 1").join(totals, "host")
               .where(F.col("n") > ratio * F.col("pages")).select("host", "line", "first"))
-    cut = (lines.join(common, ["host", "line"]).where("doc_id != first")
+    cut = (lines.join(common, ["host", "line"]).where((F.col("doc_id") != F.col("first")) | F.lit(not keep_first))
            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_cut")))
     kept = F.filter(_lines("text"), lambda x: ~F.array_contains("_cut", _key(x)))
     before = F.size(_lines("text"))
