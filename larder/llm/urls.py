@@ -56,13 +56,13 @@ def with_rules(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
 
 
 def windows(urls: DataFrame) -> DataFrame:
-    """``urls(url, ...)`` with one row for each character: it and those before, as ``window``."""
+    """``urls(url, ...)`` without url, with one row for each character: it and those before, as ``window``."""
     padded = F.split(F.concat(F.lit(START * CONTEXT), "url"), "")
     # The outer transform binds the characters, so that they are split once for each URL.
     cut = F.transform(F.array(padded), lambda chars: F.transform(
         F.sequence(F.lit(1), F.size(chars) - CONTEXT),
         lambda i: F.array_join(F.slice(chars, i, CONTEXT + 1), "")))
-    return urls.where("url != ''").withColumn("window", F.explode(cut[0]))
+    return urls.where("url != ''").withColumn("window", F.explode(cut[0])).drop("url")
 
 
 def chances(counts: DataFrame) -> DataFrame:
@@ -101,18 +101,20 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     """
     known = with_rules(pages, rules)
     urls = materialize(known.groupBy("url").agg(
-        *(F.count_if(F.col("judged") == v).alias(v) for v in VERDICTS)), "urls")
+        *(F.count_if(F.col("judged") == v).alias(v) for v in VERDICTS)).withColumn(
+        "id", F.monotonically_increasing_id()), "urls")
     counts = materialize(windows(urls).groupBy("window").agg(*(F.sum(v).alias(v) for v in VERDICTS)), "windows")
     difference = chances(counts).select("window", (F.log("allow") - F.log("block")).alias("difference"))
     # Rounded, so that the order of a sum does not matter.
-    scores = materialize(windows(urls).join(difference, "window").groupBy("url", *VERDICTS).agg(
+    scores = materialize(windows(urls).join(difference, "window").groupBy("id", *VERDICTS).agg(
         F.round(F.avg("difference"), 9).alias("score")), "url-scores")
     # Scores of taught URLs in steps of 0.01 between -10 and 10: a bounded histogram.
     step = F.greatest(F.lit(-1000), F.least(F.lit(1000), F.floor(F.col("score") * 100)))
     spread = (scores.where("allow + block > 0").groupBy(step.alias("step"))
               .agg(*(F.sum(v).alias(v) for v in VERDICTS)).orderBy("step").toPandas())
     threshold = best_threshold(spread["step"], spread["allow"], spread["block"])
-    return (known.join(scores.select("url", "score"), "url", "left")
+    of_url = urls.select("url", "id").join(scores.select("id", "score"), "id").drop("id")
+    return (known.join(of_url, "url", "left")
             .withColumn("score", F.coalesce("score", F.lit(0.0)))
             .select("page_id", "host", "path", "rule", F.coalesce(
                 "judged", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score"))

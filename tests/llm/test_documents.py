@@ -103,7 +103,7 @@ def test_boilerplate_lines_equal_counting_by_hand(spark):
         if i is None or text is None:
             return text
         return "\n".join(x for x in text.split("\n") if not (
-            len(has[source, k := x.strip(" ")]) >= 3 and len(has[source, k]) > 0.05 * len(pages[source])
+            len(has[source, k := x.strip(" ")]) > 1 and len(has[source, k]) > 0.05 * len(pages[source])
             and first[source, k] != i))
 
     found = lines.without_boilerplate(frame, ratio=0.05)
@@ -123,6 +123,41 @@ def test_copies_of_a_page_count_one_by_one(spark):
     assert found == {i: "" if 0 < i < 700 else text for i, text in rows}
 
 
+def test_lines_of_small_sites_follow_the_ratio_alone(spark):
+    # Made-up site of ten pages: one line is on all, one on two of them.
+    rows = [(i, f"menu\npage {i}" + "\ntwice" * (i < 2)) for i in range(10)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    texts = {r.doc_id: r.text for r in lines.without_boilerplate(frame, ratio=0.2).collect()}
+    assert texts == {i: text if i == 0 else text.removeprefix("menu\n") for i, text in rows}
+    texts = {r.doc_id: r.text for r in lines.without_boilerplate(frame, ratio=0.1, keep_first=False).collect()}
+    assert texts == {i: f"page {i}" for i in range(10)}
+
+
+def test_very_long_and_repeated_urls_are_judged(spark):
+    urls_ = ["http://q.com/" + "ab" * 50_000, None, "", "http://w.net/x", "http://w.net/x", "http://w.org/fr/"]
+    frame = spark.createDataFrame([(i, u, "a", "b", 0.5) for i, u in enumerate(urls_)],
+                                  "page_id long, url string, window string, host string, score double")
+    assert sorted(r.page_id for r in urls.judge_urls(frame, queries.URL_RULES).collect()) == list(range(6))
+    assert urls.judge_urls(frame.limit(0), queries.URL_RULES).collect() == []
+
+
+def test_long_near_copies_equal_a_comparison_of_all(spark):
+    # Made-up texts of more than a thousand words: copies with a few or many changes, and a shared passage.
+    draw = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(300))
+    texts = {}
+    for group in range(6):
+        base = [f"w{draw.randrange(9000)}" for _ in range(1500)]
+        for i, changes in enumerate([0, 0, 5, 12, 25, 60, 300]):
+            own = list(base)
+            for _ in range(changes):
+                own[draw.randrange(len(own))] = f"x{draw.randrange(99999)}"
+            texts[10 * group + i] = " ".join(own) + (" " + passage) * (group % 2)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(frame, words=3, percent=90).collect()}
+    assert found == brute_components(texts, 3, 90)
+
+
 def test_urls_follow_rules_and_models(spark):
     # Made-up addresses; only .com and most .org pages are left to the models.
     known = [(f"https://w{i}.example.net/en/page-{i}", f"https://w{i}.example.net/spam/{i}") for i in range(300)]
