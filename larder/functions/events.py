@@ -18,15 +18,14 @@ KNOWN_EVENTS = ("search", "view_recipe", "add_to_cart", "rate_recipe", "login",
 def details_variant(col: str = "event_details") -> Column:
     """The parsed JSON; null unless the whole text is one valid JSON value.
 
-    The parser stops after the first value and ignores what follows, so the text
-    is parsed as a member of an object, where most trailing text is an error, and as
-    an array element.  What could follow in one (a closing brace, another member)
-    is an error in the other.
+    The parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first element of an array whose second one is the text's own hash:
+    only if nothing else stands in the text does the hash come second.
     """
     text = F.col(col)
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "long") == F.xxhash64(text)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field_text(variant: Column, name: str) -> Column:
@@ -42,7 +41,10 @@ def field_is_text(variant: Column, name: str) -> Column:
 def with_event_fields(events: DataFrame, *, query: bool = False) -> DataFrame:
     """Add ``valid_json``, ``event``, ``recipe_id`` (and ``search_query``),
     plus ``event_date``."""
-    v = details_variant()
+    # Fields of a generated row: a later filter on them can't be pushed below it, where
+    # it would parse every text once more.
+    events = events.select("*", F.explode(F.array(details_variant())).alias("_details"))
+    v = F.col("_details")
     cols = {
         "valid_json": v.isNotNull(),
         "event": field_text(v, "event"),
@@ -52,7 +54,7 @@ def with_event_fields(events: DataFrame, *, query: bool = False) -> DataFrame:
     if query:
         cols["search_query"] = field_text(v, "query")
         cols["query_is_text"] = field_is_text(v, "query")
-    return events.withColumns(cols)
+    return events.withColumns(cols).drop("_details")
 
 
 # Timestamps are zone-less wall-clock values; every expression below stays on

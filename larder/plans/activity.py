@@ -447,9 +447,10 @@ def session_event_sequence(spark: SparkSession, source) -> DataFrame:
 def recipe_view_transitions(spark: SparkSession, source) -> DataFrame:
     """Counts of consecutive recipe views (from one recipe straight to another) within sessions."""
     t = as_tables(spark, source)
-    v = (parsed_events(t, distinct=True)
+    # Copies of an event are alike, so only the views need de-duplicating.
+    v = (parsed_events(t)
          .where((F.col("event") == "view_recipe") & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull())
-         .select("session_id", "event_timestamp", "event_id", "recipe_id"))
+         .select("session_id", "event_timestamp", "event_id", "recipe_id").dropDuplicates(["event_id"]))
     steps = (steps_within(v, "session_id", ["event_timestamp", "event_id"], hour_slot("event_timestamp"), "recipe_id")
              .withColumnsRenamed({"previous": "from_recipe", "next": "to_recipe"})
              .where(F.col("from_recipe") != F.col("to_recipe")))
