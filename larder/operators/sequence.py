@@ -49,3 +49,18 @@ def steps_within(df: DataFrame, group: str, order: list[str], slot: Column, valu
     between = ends.select(group, last.alias("_last"), F.col(f"first.{value}").alias("next")).where("_last is not null")
     return inside.where("_n > 1").drop("_n").unionByName(
         between.select(group, F.col(f"_last.{value}").alias("previous"), "next"))
+
+
+def latest_within(df: DataFrame, group: str, order: list[str], slot: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: of each row and those before it in its group, the last ``value`` that is not null."""
+    rows = df.withColumn("_slot", slot)
+    so_far = Window.partitionBy(group, "_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(group, "_slot")
+              .agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value))).alias("_last"))
+              .select(F.col(group).alias("_group"), F.col("_slot").alias("_at"),
+                      F.last(F.col(f"_last.{value}"), True).over(earlier).alias("_before"))
+              .where("_before is not null"))
+    return (rows.withColumn("_found", F.last(value, True).over(so_far))
+            .join(before, F.col(group).eqNullSafe(F.col("_group")) & F.col("_slot").eqNullSafe(F.col("_at")), "left")
+            .select(*df.columns, F.coalesce("_found", "_before").alias(out)))
