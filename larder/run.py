@@ -16,11 +16,12 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import activity, loads, mining, nutrition, preferences, samples, supply
+from larder.plans import activity, loads, mining, nutrition, preferences, samples, search, service, supply, visits
 from larder.sources.snapshots import write_snapshot
+from larder.streaming import carts
 from larder.streaming import jobs as streaming
 
-MODULES = (supply, preferences, nutrition, activity, loads, samples, mining, streaming)
+MODULES = (supply, preferences, nutrition, activity, loads, samples, mining, visits, search, service, streaming, carts)
 
 # Report tables written partitioned by a date column.
 PARTITIONS = {"daily_activity": ["activity_date"]}
