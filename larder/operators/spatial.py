@@ -13,6 +13,7 @@ Cartesian product:
   lies in a searched cell.
 * ``pairs_within`` - every (query, site) pair within a fixed radius, by
   searching the cells that cover each query's radius circle.
+* ``sites_nearer`` - the same with a radius for each query.
 
 Cell coverage uses the haversine inequality
 ``hav(d) >= cos(lat1) cos(lat2) hav(dlon)``, so the longitude span of the search
@@ -186,4 +187,21 @@ def pairs_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataF
             .where(F.col("distance_m") <= F.lit(radius_m)))
 
 
-__all__ = ["LEVELS", "nearest_sites", "pairs_within"]
+def sites_nearer(queries: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every site that is nearer to a query point than the point's own ``bound_m``.
+
+    ``queries``: ``qid, lat, lon, bound_m``; ``sites``: ``sid, lat, lon``; nothing null.
+    Returns ``qid, sid, distance_m``.
+    """
+    radius = F.degrees(F.col("bound_m") / EARTH_RADIUS_M)
+    search = queries.withColumn("level", _level_for(radius)).select(
+        "qid", "lat", "lon", "bound_m", "level",
+        F.inline(_covering_cells(F.col("lat"), F.col("lon"), radius, F.col("level"))))
+    cells = _site_cells(sites.select("sid", F.col("lat"), F.col("lon"))).select(
+        "sid", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "level", "ilat", "ilon")
+    return (search.join(cells, ["level", "ilat", "ilon"])
+            .withColumn("distance_m", haversine_m("lat", "lon", "s_lat", "s_lon"))
+            .where(F.col("distance_m") < F.col("bound_m")).select("qid", "sid", "distance_m"))
+
+
+__all__ = ["LEVELS", "nearest_sites", "pairs_within", "sites_nearer"]
