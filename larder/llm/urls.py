@@ -3,8 +3,9 @@
 URLs that a rule allows or blocks teach two models of character sequences.  Each
 predicts a character from up to five before it, falling back smoothly to shorter
 contexts where a longer one is rare.  A URL's score is the difference of its
-log-likelihoods under both models, divided by its length; the threshold is the score
-that best separates the taught URLs.
+log-likelihoods under both models, divided by its length.  The threshold is the score that
+best separates URLs that rules judge but that are held back from teaching: taught ones
+would look easier to tell apart than new ones are.
 
 All characters are kept apart, so the table of contexts grows with the URLs.  It stays
 in the cluster and is joined to the contexts of the URLs to score.
@@ -23,6 +24,8 @@ from larder.llm.storage import materialize
 
 VERDICTS = ("allow", "block")
 CONTEXT = 5
+#: One of so many URLs is held back from teaching.
+HELD_BACK = 5
 #: Stands before a URL.
 START = "\n"
 
@@ -97,21 +100,29 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` of ``pages(page_id, url)``.
 
     A null or empty url scores 0.  If rules teach one verdict only, all other URLs
-    get it; if they teach none, all are allowed.
+    get it; if they teach none, all are allowed.  If the URLs held back lack a verdict, all
+    judged ones set the threshold.
     """
     known = with_rules(pages, rules)
     urls = materialize(known.groupBy("url").agg(
         *(F.count_if(F.col("judged") == v).alias(v) for v in VERDICTS)).withColumn(
-        "id", F.monotonically_increasing_id()), "urls")
-    counts = materialize(windows(urls).groupBy("window").agg(*(F.sum(v).alias(v) for v in VERDICTS)), "windows")
+        "id", F.monotonically_increasing_id()).withColumn("held", F.crc32("url") % HELD_BACK == 0), "urls")
+    # Windows of URLs that don't teach count 0 times, but get a probability too.
+    counts = materialize(windows(urls).groupBy("window").agg(
+        *(F.sum(F.when(F.col("held"), 0).otherwise(F.col(v))).alias(v) for v in VERDICTS)), "windows")
     difference = chances(counts).select("window", (F.log("allow") - F.log("block")).alias("difference"))
     # Rounded, so that the order of a sum does not matter.
-    scores = materialize(windows(urls).join(difference, "window").groupBy("id", *VERDICTS).agg(
+    scores = materialize(windows(urls).join(difference, "window").groupBy("id", "held", *VERDICTS).agg(
         F.round(F.avg("difference"), 9).alias("score")), "url-scores")
-    # Scores of taught URLs in steps of 0.01 between -10 and 10: a bounded histogram.
+    # Scores of judged URLs in steps of 0.01 between -10 and 10: a bounded histogram.
     step = F.greatest(F.lit(-1000), F.least(F.lit(1000), F.floor(F.col("score") * 100)))
-    spread = (scores.where("allow + block > 0").groupBy(step.alias("step"))
+    spread = (scores.where("allow + block > 0").groupBy("held", step.alias("step"))
               .agg(*(F.sum(v).alias(v) for v in VERDICTS)).orderBy("step").toPandas())
+    held = spread[spread["held"]]
+    if held["allow"].any() and held["block"].any():
+        spread = held
+    else:
+        spread = spread.groupby("step", as_index=False)[list(VERDICTS)].sum()
     threshold = best_threshold(spread["step"], spread["allow"], spread["block"])
     of_url = urls.select("url", "id").join(scores.select("id", "score"), "id").drop("id")
     return (known.join(of_url, "url", "left")

@@ -5,6 +5,7 @@ import io
 import itertools
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -194,6 +195,47 @@ def test_probabilities_sum_to_one(spark):
     assert np.allclose(list(sums.values()), 1)
 
 
+def plain_scores(counts, scored):
+    """Log-likelihood difference per character; ``counts`` maps each taught url to its (allow, block) pages."""
+    def windows(url):
+        padded = "\n" * urls.CONTEXT + url
+        return [padded[i:i + urls.CONTEXT + 1] for i in range(len(url))]
+
+    seen = [defaultdict(lambda: defaultdict(int)) for _ in range(2)]
+    for url, pages in counts.items():
+        for window in windows(url):
+            for verdict in range(2):
+                for start in range(urls.CONTEXT + 1):
+                    seen[verdict][window[start:-1]][window[-1]] += pages[verdict]
+    alphabet = len(set("".join(scored)))
+
+    def chance(verdict, context, char):
+        after = seen[verdict][context]
+        kinds = sum(n > 0 for n in after.values()) + 1
+        shorter = chance(verdict, context[1:], char) if context else 1 / alphabet
+        return (after[char] + kinds * shorter) / (sum(after.values()) + kinds)
+    return {url: np.mean([np.log(chance(0, w[:-1], w[-1]) / chance(1, w[:-1], w[-1])) for w in windows(url)]) for url in scored}
+
+
+def test_url_scores_equal_a_plain_calculation_without_held_back_urls(spark):
+    # Made-up addresses, some of them twice.
+    draw = random.Random(3)
+    pages = [f"http://{draw.choice('ab')}.{site}/{''.join(draw.choices('xyz', k=4))}" for _ in range(60)
+             for site in ("example.net/en", "example.net/fr", "example.org")]
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    found = urls.judge_urls(frame, queries.URL_RULES).collect()
+    taught = {u: (pages.count(u) * (".net/en" in u), pages.count(u) * (".net/fr" in u)) for u in set(pages)
+              if zlib.crc32(u.encode()) % urls.HELD_BACK}
+    want = plain_scores(taught, set(pages))
+    assert {r.page_id: r.score for r in found} == pytest.approx({i: want[u] for i, u in enumerate(pages)}, abs=1e-8)
+    # One bound parts the verdicts of urls without a rule.
+    free = defaultdict(list)
+    for r in found:
+        if r.rule is None:
+            free[r.verdict].append(r.score)
+    assert not free["allow"] or not free["block"] or min(free["allow"]) > max(free["block"])
+
+
 def test_urls_that_differ_in_digits_or_letters_score_apart(spark):
     # Made-up addresses: the digit, the letter or the character five places back tells the verdict.
     pairs = [("/7", "/8"), ("/\u0436", "/\u0448"), ("/k-----", "/m-----")]
