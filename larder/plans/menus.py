@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from larder.plans.supply import geocode_customers
 from larder.session import work_root
-from larder.sources.tables import as_tables
+from larder.sources.tables import Tables, as_tables
 
 #: Tags up to which all subsets are made.  Longer lists are compared tag by tag.
 WIDEST = 16
@@ -66,23 +66,63 @@ def best_matches(likes: DataFrame, recipes: DataFrame, k: int, widest: int = WID
     return _first_names(found, "likes", k, -F.col("matched_tags"))
 
 
-def customer_menu_plan(spark: SparkSession, source, k: int = 5) -> DataFrame:
-    """The ``k`` recipes with most of each customer's liked tags, for customers with a known city.
+def _likes_and_recipes(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """``customer_id, likes`` of customers with a known city and ``recipe_id, recipe_name, tags``.
 
-    Ties go by recipe name, then recipe_id.  Of recipes with the same name only the first
-    is planned; those without a name or a liked tag never are.
+    Both hold sorted tag ids.  Recipes without a name are left out.
     """
-    t = as_tables(spark, source)
-    work_root(spark)
     # A tag text may have several ids; the smallest stands for all.
     texts = t.recipe_tags.where("tag_property is not null")
     ids = texts.groupBy("tag_property").agg(F.min("tag_id").alias("tag"))
     customers = (t.customer_survey.join(texts.join(ids, "tag_property").select("tag_id", "tag"), "tag_id")
                  .groupBy("customer_id").agg(F.array_sort(F.collect_set("tag")).alias("likes"))
-                 .join(geocode_customers(spark, t), "customer_id", "left_semi").checkpoint())
+                 .join(geocode_customers(t.spark, t), "customer_id", "left_semi").checkpoint())
     recipes = (t.recipe.where("recipe_name is not null")
                .select("recipe_id", "recipe_name", F.explode(F.array_distinct("tag_list")).alias("tag_property"))
                .join(ids, "tag_property").groupBy("recipe_id", "recipe_name")
                .agg(F.array_sort(F.collect_set("tag")).alias("tags")).checkpoint())
+    return customers, recipes
+
+
+def customer_menu_plan(spark: SparkSession, source, k: int = 5) -> DataFrame:
+    """The ``k`` recipes with most of each customer's liked tags, for customers with a known city.
+
+    Ties go by recipe name, then recipe_id.  Of recipes with the same name only the first
+    is planned; those without a name or a liked tag never are.
+    """
+    t = as_tables(spark, source)
+    work_root(spark)
+    customers, recipes = _likes_and_recipes(t)
     return customers.join(best_matches(customers.select("likes").distinct(), recipes, k), "likes").select(
         "customer_id", "meal", "recipe_id", "recipe_name", "matched_tags")
+
+
+def weekly_menu_selection(spark: SparkSession, source, k: int = 20) -> DataFrame:
+    """Up to ``k`` recipes, each the one that serves most likes that those before it don't.
+
+    A like is a customer's liked tag.  Ties go to the smallest recipe_id.
+    """
+    t = as_tables(spark, source)
+    work_root(spark)
+    customers, recipes = _likes_and_recipes(t)
+    likes = customers.select("customer_id", F.explode("likes").alias("tag")).checkpoint()
+    # There are no more tags than recipe_tags names, a short list that doesn't grow with customers.
+    # A recipe serves a tag's likes all at once, and equal lists of tags serve the same ones.
+    open_likes = {r.tag: r.n for r in likes.groupBy("tag").agg(F.count("*").alias("n")).collect()}
+    lists = recipes.groupBy("tags").agg(F.min("recipe_id").alias("recipe_id")).checkpoint()
+    served, plan = [], []
+    while len(plan) < k and open_likes:
+        weights = F.create_map(*(F.lit(x) for pair in open_likes.items() for x in pair))
+        new = F.aggregate("tags", F.lit(0).cast("long"), lambda n, tag: n + F.coalesce(F.try_element_at(weights, tag), F.lit(0)))
+        best = lists.select("recipe_id", "tags", new.alias("new")).orderBy(F.desc("new"), "recipe_id").first()
+        if best is None or not best.new:
+            break
+        plan.append((len(plan) + 1, best.recipe_id, best.new))
+        served += [(tag, len(plan)) for tag in best.tags if open_likes.pop(tag, None)]
+    plan = spark.createDataFrame(plan, "menu_rank int, recipe_id long, likes_served long")
+    first = (likes.join(spark.createDataFrame(served, "tag long, menu_rank int"), "tag")
+             .groupBy("customer_id").agg(F.min("menu_rank").alias("menu_rank")))
+    reached = first.groupBy("menu_rank").agg(F.count("*").alias("customers_reached"))
+    return (plan.join(t.recipe.select("recipe_id", "recipe_name"), "recipe_id").join(reached, "menu_rank", "left")
+            .select("menu_rank", "recipe_id", "recipe_name", "likes_served",
+                    F.coalesce("customers_reached", F.lit(0)).alias("customers_reached")))

@@ -17,12 +17,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import (activity, loads, menus, mining, nutrition, orders, preferences, samples, search, service, sites,
-                          supply, visits)
+                          supply, visitors, visits)
 from larder.sources.snapshots import write_snapshot
 from larder.streaming import carts
 from larder.streaming import jobs as streaming
 
-MODULES = (supply, preferences, nutrition, activity, loads, samples, mining, visits, search, service, orders, menus, sites,
+MODULES = (supply, preferences, nutrition, activity, loads, samples, mining, visits, search, service, orders, menus, sites, visitors,
            streaming, carts)
 
 # Report tables written partitioned by a date column.

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,20 +21,44 @@ def plain_menu(likes, recipes, k):
     return menu[:k]
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_menus_on_whole_tables(spark, data_root, name):
-    t = Tables(spark, os.path.join(data_root, name))
+def likes_and_recipes(spark, t):
     texts = {r.tag_id: r.tag_property for r in t.recipe_tags.collect()}
     likes = {r.customer_id: set() for r in preferences.recipe_suggestions(spark, t).collect()}
     for r in t.customer_survey.collect():
         if r.customer_id in likes and texts.get(r.tag_id) is not None:
             likes[r.customer_id].add(texts[r.tag_id])
     recipes = [(r.recipe_id, r.recipe_name, set(r.tag_list or ())) for r in t.recipe.collect() if r.recipe_name is not None]
+    return likes, recipes
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_menus_on_whole_tables(spark, data_root, name):
+    t = Tables(spark, os.path.join(data_root, name))
+    likes, recipes = likes_and_recipes(spark, t)
     want = {(c, n, *meal) for c, tags in likes.items() for n, meal in enumerate(plain_menu(tags, recipes, 5), 1)}
     found = menus.customer_menu_plan(spark, t).collect()
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_weekly_menu_on_whole_tables(spark, data_root, name):
+    t = Tables(spark, os.path.join(data_root, name))
+    likes, recipes = likes_and_recipes(spark, t)
+    likes = {c: tags for c, tags in likes.items() if tags}
+    unserved, reached, want = {c: set(tags) for c, tags in likes.items()}, set(), []
+    for rank in range(1, 21):
+        fans = Counter(tag for tags in unserved.values() for tag in tags)
+        served, i, name, tags = min((-sum(fans[x] for x in tags), i, name, tags) for i, name, tags in recipes)
+        if not served:
+            break
+        now = {c for c in unserved if unserved[c] & tags}
+        want.append((rank, i, name, -served, len(now - reached)))
+        reached |= now
+        for c in now:
+            unserved[c] -= tags
+    assert sorted(tuple(r) for r in menus.weekly_menu_selection(spark, t).collect()) == want
+
+
 @pytest.mark.parametrize("widest", [0, 3, 16])
 def test_long_tag_lists_give_the_same_menus(spark, widest):
     dice = random.Random(4)
