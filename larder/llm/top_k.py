@@ -12,6 +12,9 @@ block's report can end before it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, starmap
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,8 +25,10 @@ from larder.llm.vectors import (as_bytes, as_matrix, best, dealt, from_bytes, se
                                 struct_pairs, usable)
 
 BINS = 1024
-QUERIES_PER_BLOCK = 1024
-VECTORS_PER_BLOCK = 2048
+#: Each block is copied once for every block it meets, so small ones would cost many copies.
+PER_BLOCK = 8192
+#: Queries of a block that are scored at once, which bounds the scores in memory.
+AT_ONCE = 256
 
 
 def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
@@ -38,17 +43,24 @@ def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
     return vectors.mapInArrow(run, "vec_id long, vector binary, norm2 double")
 
 
-def _scores(queries: dict, vectors: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and all their scores; a query's own is the least number."""
+def _scores(queries: dict, vectors: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, their low bounds, vector ids and all scores, for some queries at a time.
+
+    A query's own score is the least number.
+    """
     a, b = from_bytes(queries["vector"]), from_bytes(vectors["vector"])
     width = min(a.shape[1], b.shape[1])
     a, b = a[:, :width], b[:, :width]
     # Sums of products below 2**53 are exact in floating point.
     exact = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * width < 2 ** 53
-    scores = (a @ b.T).astype(np.int64) if exact else a.astype(np.int64) @ b.astype(np.int64).T
-    query, vec = queries["id"].to_numpy(), vectors["id"].to_numpy()
-    scores[query[:, None] == vec] = np.iinfo(np.int64).min
-    return query, vec, scores
+    if not exact:
+        a, b = a.astype(np.int64), b.astype(np.int64)
+    query, low, vec = queries["id"].to_numpy(), queries["low"].to_numpy(), vectors["id"].to_numpy()
+    for i in range(0, len(a), AT_ONCE):
+        some = slice(i, i + AT_ONCE)
+        scores = (a[some] @ b.T).astype(np.int64)
+        scores[query[some, None] == vec] = np.iinfo(np.int64).min
+        yield query[some], low[some], vec, scores
 
 
 def highest_products(embeddings: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -61,19 +73,21 @@ def highest_products(embeddings: DataFrame, is_query, k: int = 5, scale: int = 2
     queries = vectors.where(is_query)
     rows, longest = vectors.agg(F.count("*"), F.max("norm2")).first()
     n_queries = queries.count()
-    blocks = max(1, -(-rows // VECTORS_PER_BLOCK))
+    blocks = max(1, -(-rows // PER_BLOCK))
     candidates = materialize(
-        vectors.groupBy(dealt("vec_id", rows, VECTORS_PER_BLOCK).alias("block"))
+        vectors.groupBy(dealt("vec_id", rows, PER_BLOCK).alias("block"))
         .agg(F.collect_list(F.struct(F.col("vec_id").alias("id"), "vector")).alias("vectors")),
         "vector-blocks")
 
     def meet(state: DataFrame) -> DataFrame:
-        grouped = (state.groupBy(dealt("query_id", n_queries, QUERIES_PER_BLOCK).alias("_part"))
+        grouped = (state.groupBy(dealt("query_id", n_queries, PER_BLOCK).alias("_part"))
                    .agg(F.collect_list(F.struct(F.col("query_id").alias("id"), "vector", "low", "above"))
                         .alias("queries")))
         each = grouped.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return each.join(candidates, "block").select("queries", "vectors").repartition(
-            blocks * max(1, -(-n_queries // QUERIES_PER_BLOCK)))
+        # Spark takes the queries to be as small as before they were copied for every block
+        # and would gather all copies to broadcast them.
+        return each.hint("merge").join(candidates, "block").select("queries", "vectors").repartition(
+            blocks * max(1, -(-n_queries // PER_BLOCK)))
 
     bound = int(longest or 0) + 1  # no product exceeds the longest vector's own
     low, width = -bound, 2 * bound + 1
@@ -83,9 +97,7 @@ def highest_products(embeddings: DataFrame, is_query, k: int = 5, scale: int = 2
         before, width = width, -(-width // BINS)
 
         def count(batches, before=before, width=width):
-            for queries, vectors in struct_pairs(batches):
-                query, _, scores = _scores(queries, vectors)
-                low = queries["low"].to_numpy()
+            for query, low, _, scores in chain.from_iterable(starmap(_scores, struct_pairs(batches))):
                 own = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else scores.min(axis=1)
                 # One column for scores below the sought range, one for those above.
                 at = (scores - low[:, None]) // width
@@ -111,12 +123,13 @@ def highest_products(embeddings: DataFrame, is_query, k: int = 5, scale: int = 2
             (F.col("above") + F.coalesce(F.col("at.n"), F.lit(0))).alias("above")), "score-bounds")
 
     def reaching(queries: dict, vectors: dict):
-        query, vec, scores = _scores(queries, vectors)
-        row, column = np.nonzero((scores >= queries["low"].to_numpy()[:, None])
-                                 & (scores > np.iinfo(np.int64).min))
-        found = query[row], vec[column], scores[row, column]
-        keep = best(*found, k)
-        return tuple(c[keep] for c in found)
+        kept = []
+        for query, low, vec, scores in _scores(queries, vectors):
+            row, column = np.nonzero((scores >= low[:, None]) & (scores > np.iinfo(np.int64).min))
+            found = query[row], vec[column], scores[row, column]
+            keep = best(*found, k)
+            kept.append([c[keep] for c in found])
+        return tuple(np.concatenate(c) for c in zip(*kept))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (search_blocks(meet(state), reaching, k, "long")

@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 import duckdb
@@ -52,3 +54,10 @@ def assert_same_rows(spark_df, duck_rows):
     want = normalize(duck_rows)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def plan_of(df):
+    """The text of the physical plan, results first."""
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()

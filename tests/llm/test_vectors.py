@@ -3,8 +3,10 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from larder.llm import top_k
 from larder.llm.neighbours import hadamard, nearest
 from larder.llm.top_k import highest_products
+from tests.conftest import plan_of
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -42,6 +44,16 @@ def test_highest_products_equal_brute_force(spark):
     assert found == expected({q: (whole @ whole[q]).tolist() for q in range(0, len(x), 50)}, 5)
 
 
+def test_highest_products_never_broadcast_queries_copied_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "PER_BLOCK", 64)
+    rows, x = vectors()
+    whole = np.floor(256 * x).astype(np.int64)
+    found = highest_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0)
+    assert got(found) == expected({q: (whole @ whole[q]).tolist() for q in range(0, len(x), 5)}, 5)
+    plan = plan_of(found)
+    assert "SortMergeJoin [block" in plan and "Broadcast" not in plan
+
+
 def test_few_or_no_candidates(spark):
     rows = [(0, [1.0, 0.0], ""), (1, [0.5, 0.5], ""), (50, [0.0, -1.0], "")]
     frame = spark.createDataFrame(rows, SCHEMA)
