@@ -1,8 +1,13 @@
 """What must hold however large the tables are: which rows are shuffled, broadcast or read again."""
 
-from larder.plans import visits
+from larder.plans import mining, visits
 from tests.conftest import plan_of
 
 
 def test_tags_of_recipes_viewed_by_customers_are_not_broadcast(spark, sf001):
     assert "SortMergeJoin [recipe_id" in plan_of(visits.stated_and_viewed_tags(spark, sf001))
+
+
+def test_only_similar_recipes_leave_the_join_of_recipes(spark, sf001):
+    after_join, join, _ = plan_of(mining.recipe_similarity(spark, sf001)).partition("SortMergeJoin [token")
+    assert join and "Exchange" not in after_join
