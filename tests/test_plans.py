@@ -11,3 +11,7 @@ def test_tags_of_recipes_viewed_by_customers_are_not_broadcast(spark, sf001):
 def test_only_similar_recipes_leave_the_join_of_recipes(spark, sf001):
     after_join, join, _ = plan_of(mining.recipe_similarity(spark, sf001)).partition("SortMergeJoin [token")
     assert join and "Exchange" not in after_join
+
+
+def test_view_propensity_reads_the_click_stream_once(spark, sf001):
+    assert "FileScan" not in plan_of(mining.view_propensity_model(spark, sf001))
