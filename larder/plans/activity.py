@@ -412,11 +412,13 @@ def daily_tag_views(spark: SparkSession, source) -> DataFrame:
          .dropDuplicates(["event_id"]))
     # Pre-aggregate views per (day, recipe) before touching the recipe table.
     per = v.groupBy(F.col("event_date").alias("activity_date"), "recipe_id").agg(F.count(F.lit(1)).alias("views"))
-    tags = (_recipe_by_text(t).select("recipe_id", "recipe_key", F.explode(F.array_distinct("tag_list")).alias("tag"))
-            .where(F.col("tag").isNotNull()))
-    return (per.join(tags, "recipe_id")
+    # One row for each recipe and tag, so that the recipes of a day and tag need no set to be counted.
+    tags = (_recipe_by_text(t).select("recipe_id", F.explode(F.array_distinct("tag_list")).alias("tag"))
+            .where(F.col("tag").isNotNull()).groupBy("recipe_id", "tag").agg(F.count("*").alias("n")))
+    # Spark takes tags to be as small as the compressed recipe columns and would broadcast them.
+    return (per.join(tags.hint("merge"), "recipe_id")
             .groupBy("activity_date", "tag")
-            .agg(F.sum("views").alias("views"), F.count_distinct("recipe_key").alias("recipes")))
+            .agg(F.sum(F.col("views") * F.col("n")).alias("views"), F.count("*").alias("recipes")))
 
 
 def top_recipes_per_tag(spark: SparkSession, source) -> DataFrame:

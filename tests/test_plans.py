@@ -1,6 +1,6 @@
 """What must hold however large the tables are: which rows are shuffled, broadcast or read again."""
 
-from larder.plans import mining, visits
+from larder.plans import activity, mining, visits
 from tests.conftest import plan_of
 
 
@@ -15,3 +15,8 @@ def test_only_similar_recipes_leave_the_join_of_recipes(spark, sf001):
 
 def test_view_propensity_reads_the_click_stream_once(spark, sf001):
     assert "FileScan" not in plan_of(mining.view_propensity_model(spark, sf001))
+
+
+def test_tags_of_daily_views_are_not_broadcast_nor_recipes_kept_in_sets(spark, sf001):
+    plan = plan_of(activity.daily_tag_views(spark, sf001))
+    assert "SortMergeJoin [recipe_id" in plan and "count(distinct" not in plan
