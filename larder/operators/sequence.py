@@ -64,3 +64,26 @@ def latest_within(df: DataFrame, group: str, order: list[str], slot: Column, val
     return (rows.withColumn("_found", F.last(value, True).over(so_far))
             .join(before, F.col(group).eqNullSafe(F.col("_group")) & F.col("_slot").eqNullSafe(F.col("_at")), "left")
             .select(*df.columns, F.coalesce("_found", "_before").alias(out)))
+
+
+def nearest_within(df: DataFrame, group: str, order: list[str], slot: Column, value: str) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest ``value`` that is not null up to and from each row of its group.
+
+    Rows whose group is null belong to none and find nothing.
+    """
+    rows = df.withColumn("_slot", slot)
+    inside = Window.partitionBy(group, "_slot").orderBy(*order)
+    slots = Window.partitionBy(group).orderBy("_slot")
+    # Only the ends of a slot's values are seen from other slots.
+    row = F.when(F.col(value).isNotNull(), F.struct(*order, value))
+    ends = (rows.where(F.col(group).isNotNull()).groupBy(group, "_slot").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+            .select(group, "_slot",
+                    F.last(F.col(f"_last.{value}"), True).over(slots.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+                    F.first(F.col(f"_first.{value}"), True).over(slots.rowsBetween(1, Window.unboundedFollowing)).alias("_later")))
+    near = rows.withColumns({
+        "_before": F.last(value, True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+        "_after": F.first(value, True).over(inside.rowsBetween(0, Window.unboundedFollowing))})
+    known = F.col(group).isNotNull()
+    return near.join(ends, [group, "_slot"], "left").select(
+        *df.columns, F.when(known, F.coalesce("_before", "_earlier")).alias("before"),
+        F.when(known, F.coalesce("_after", "_later")).alias("after"))

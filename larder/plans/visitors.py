@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.functions.events import epoch_micros, week_start, with_event_fields
+from larder.functions.events import week_start, with_event_fields
 from larder.operators.graph import connected_components
-from larder.operators.sequence import hour_slot, latest_within
+from larder.operators.sequence import hour_slot, nearest_within
 from larder.session import default_location
 from larder.sources.snapshots import write_snapshot
 from larder.sources.tables import as_tables
@@ -26,15 +26,11 @@ def event_customers(spark: SparkSession, source, output: str | None = None) -> D
     t = as_tables(spark, source)
     visits = t.event_visitor.select("event_id", "visitor_id", F.col("customer_id").alias("own"))
     events = (t.website_activity.select("event_id", "session_id", "event_timestamp").dropDuplicates(["event_id"])
-              .join(visits, "event_id", "left")
-              .withColumns({"back": -epoch_micros("event_timestamp"), "back_id": -F.col("event_id")}))
-    hour = hour_slot("event_timestamp")
-    known = latest_within(events, "session_id", ["event_timestamp", "event_id"], hour, "own", "before")
-    # Going back in time, the last customer seen is the next one.
-    known = latest_within(known, "session_id", ["back", "back_id"], -hour, "own", "after")
+              .join(visits, "event_id", "left"))
+    known = nearest_within(events, "session_id", ["event_timestamp", "event_id"], hour_slot("event_timestamp"), "own")
     browsers = (visits.where("visitor_id is not null and own is not null").groupBy("visitor_id")
                 .agg(F.min("own").alias("only"), F.max("own").alias("other")).where("only = other").drop("other"))
-    of_session = F.when(F.col("session_id").isNotNull(), F.coalesce("after", "before"))
+    of_session = F.coalesce("after", "before")
     found = known.join(browsers, "visitor_id", "left").select(
         "event_id", "visitor_id", F.coalesce("own", of_session, "only").alias("customer_id"),
         F.when(F.col("own").isNotNull(), "own").when(of_session.isNotNull(), "session")
