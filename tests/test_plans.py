@@ -32,3 +32,8 @@ def test_nearest_values_need_one_sort_of_the_rows(spark):
     assert sorted((r["at"], r.before, r.after) for r in found.collect()) == [
         (1, None, 7), (2, 7, 7), (3, None, None), (4, None, None), (5, None, None), (11, 7, 8), (12, 8, 8), (25, 8, None)]
     assert sum("Sort [" in line and " at#" in line for line in plan.splitlines()) == 1
+
+
+def test_suggested_tags_are_found_without_pairing_customers_and_tags(spark, sf001):
+    plan = plan_of(mining.tag_recommendations(spark, sf001))
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
