@@ -1,18 +1,17 @@
 """Recipe search: rank recipes by text relevance for what visitors typed.
 
 A recipe's score for a search is the sum of its words' weights (BM25: rare words weigh
-more, repeats less and less, long recipes less).  The index holds a weight for each
-word and recipe, in tiers of similar weight.
-
-Common words must not bring every search together with every recipe.  A search's words
-are therefore taken from the one that can weigh most to the one that can weigh least, and
-a recipe is looked up under the first of them that it has.  Under each word only the
-tiers are read whose recipes could still reach the search's k-th best score, even with
-all later words at their highest weight.
+more, repeats less and less, long recipes less).
+
+Common words match a large part of all recipes, so matches are never rows of a table.
+Recipes are dealt into parts of bounded size and every search visits each part, where
+its words' weights are added up and only the part's ``k`` best recipes are returned.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,10 +19,9 @@ from pyspark.sql.window import Window
 from larder.functions.events import with_event_fields
 from larder.sources.tables import as_tables
 
-#: Difference of weights within a tier.
-TIER = 0.25
-#: More than scores change by rounding to 6 decimals.
-SLACK = 2e-6
+#: Words of recipes, and searches, that meet in one task.
+WORDS_PER_PART = 500_000
+SEARCHES_PER_PART = 20_000
 
 
 def words_of(text: Column) -> Column:
@@ -48,25 +46,40 @@ def word_weights(recipes: DataFrame) -> DataFrame:
 
 
 def best_recipes(searches: DataFrame, weights: DataFrame, k: int) -> DataFrame:
-    """``search, rank, recipe_id, score`` of the ``k`` best recipes for ``searches(search, words)``."""
-    weights = weights.withColumn("tier", F.floor(F.col("weight") / TIER)).checkpoint()
-    tiers = weights.groupBy("word", "tier").agg(F.count("*").alias("n"), F.max("weight").alias("top"))
-    # At least k recipes of a word weigh as much as the lowest tier needed to count k.
-    down = Window.partitionBy("word").orderBy(F.desc("tier"))
-    tiers = tiers.withColumn("seen", F.sum("n").over(down)).checkpoint()
-    words = tiers.groupBy("word").agg(F.max("top").alias("most"), F.coalesce(
-        F.max(F.when(F.col("seen") >= k, F.col("tier") * TIER)), F.lit(0.0)).alias("kth"))
-
-    asked = searches.select("search", F.explode(F.array_distinct("words")).alias("word")).join(words, "word")
-    later = Window.partitionBy("search").orderBy(F.desc("most"), "word").rowsBetween(1, Window.unboundedFollowing)
-    needed = asked.select("search", "word", (
-        F.max("kth").over(Window.partitionBy("search")) - F.coalesce(F.sum("most").over(later), F.lit(0.0)) - SLACK
-    ).alias("needed")).checkpoint()
-    found = (needed.join(tiers.select("word", "tier", "top"), "word").where(F.col("top") >= F.col("needed"))
-             .select("search", "word", "tier").join(weights, ["word", "tier"])
-             .select("search", "recipe_id").distinct())
-    scores = (found.join(needed.select("search", "word"), "search").join(weights, ["word", "recipe_id"])
-              .groupBy("search", "recipe_id").agg(F.round(F.sum("weight"), 6).alias("score")).where("score > 0"))
+    """``search, rank, recipe_id, score`` of the ``k`` best recipes for ``searches(search)``.
+
+    A search is its distinct words with a space between each two.
+    """
+    weights = weights.where("recipe_id is not null").checkpoint()
+    parts = -(-weights.count() // WORDS_PER_PART) or 1
+    groups = -(-searches.count() // SEARCHES_PER_PART) or 1
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def best(words: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        ids, recipe = np.unique(words["recipe_id"].to_numpy(), return_inverse=True)
+        weight, places = words["weight"].to_numpy(), words.groupby("word").indices
+        found = []
+        for search in asked["search"]:
+            at = [places[word] for word in search.split(" ") if word in places]
+            if not at:
+                continue
+            at = np.concatenate(at)
+            scores = np.bincount(recipe[at], weight[at], len(ids)).round(6)
+            least = np.partition(scores, -k)[-k] if len(ids) > k else 0
+            # Recipes stand in the order of their ids, so of equal scores the smallest id comes first.
+            top = np.nonzero((scores >= least) & (scores > 0))[0]
+            top = top[np.argsort(-scores[top], kind="stable")[:k]]
+            found.append(pd.DataFrame({"search": search, "recipe_id": ids[top], "score": scores[top]}))
+        return pd.concat(found) if found else pd.DataFrame({"search": [], "recipe_id": [], "score": []})
+
+    dealt = weights.select("word", "recipe_id", "weight", F.pmod(F.xxhash64("recipe_id"), F.lit(parts)).cast("int").alias("part"),
+                           every(groups).alias("group"))
+    asked = searches.select("search", F.pmod(F.xxhash64("search"), F.lit(groups)).cast("int").alias("group"),
+                            every(parts).alias("part"))
+    scores = (dealt.groupBy("part", "group").cogroup(asked.groupBy("part", "group"))
+              .applyInPandas(best, "search string, recipe_id long, score double"))
     order = Window.partitionBy("search").orderBy(F.desc("score"), "recipe_id")
     return (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("search", "rank", "recipe_id", "score"))
@@ -81,7 +94,7 @@ def recipe_search_ranking(spark: SparkSession, source, k: int = 10) -> DataFrame
     terms = (with_event_fields(t.website_activity, query=True)
              .where((F.col("event") == "search") & F.col("query_is_text"))
              .select(F.lower(F.trim("search_query")).alias("term")).distinct()
-             .withColumn("search", F.array_sort(F.array_distinct(words_of(F.col("term"))))).checkpoint())
-    searches = terms.select("search", F.col("search").alias("words")).distinct()
+             .withColumn("search", F.array_join(F.array_sort(F.array_distinct(words_of(F.col("term")))), " ")).checkpoint())
+    searches = terms.select("search").distinct()
     return (terms.join(best_recipes(searches, word_weights(t.recipe), k), "search")
             .select("term", "rank", "recipe_id", "score"))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from larder.operators.sequence import nearest_within
-from larder.plans import activity, mining, visits
+from larder.plans import activity, mining, search, visits
 from tests.conftest import plan_of
 
 
@@ -37,3 +37,13 @@ def test_nearest_values_need_one_sort_of_the_rows(spark):
 def test_suggested_tags_are_found_without_pairing_customers_and_tags(spark, sf001):
     plan = plan_of(mining.tag_recommendations(spark, sf001))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_matches_of_a_search_are_not_rows_of_a_table(spark, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_PART", 10)
+    weights = [(word, i, w) for i in range(40) for word, w in (("pie", 1.0 + i % 3), ("apple", 0.5 * (i % 2)))]
+    found = search.best_recipes(spark.createDataFrame([("apple pie",), ("pie",), ("soup",)], "search string"),
+                                spark.createDataFrame(weights, "word string, recipe_id long, weight double"), 2)
+    assert "Join" not in plan_of(found)
+    assert sorted(map(tuple, found.collect())) == [
+        ("apple pie", 1, 5, 3.5), ("apple pie", 2, 11, 3.5), ("pie", 1, 2, 3.0), ("pie", 2, 5, 3.0)]
