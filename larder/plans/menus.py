@@ -4,7 +4,8 @@ Customers and recipes meet in sets of tags.  A recipe stands under every set of
 tags, and under each set only the first few names are kept.  A customer looks under
 every set of liked tags: the larger the set, the better the match.  So work follows the
 number of customers and of recipes, never their product.  Customers with equal likes are
-looked up once.
+looked up once.  Rows are moved by the first two tags of a set and all sets that start
+with them are made there: a customer with 12 likes moves 78 rows for 4,095 sets.
 """
 
 from __future__ import annotations
@@ -19,24 +20,62 @@ from larder.sources.tables import Tables, as_tables
 
 #: Tags up to which all subsets are made.  Longer lists are compared tag by tag.
 WIDEST = 16
+#: Sets of tags compared in one task.
+SETS_PER_TASK = 1_000_000
 
 
 def subsets(tags: Column) -> Column:
-    """All subsets of an array but the empty one, each in the array's order."""
+    """All subsets of an array, each in the array's order."""
     none = F.array(F.array().cast("array<bigint>"))
-    grown = F.aggregate(tags, none, lambda sets, tag: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, tag))))
-    return F.filter(grown, lambda s: F.size(s) > 0)
-
-
-def _first_names(rows: DataFrame, group: str, k: int, *best_first: Column) -> DataFrame:
-    """Number the first ``k`` recipes of each group as ``meal``; of equal names only the first counts.
-
-    They are ordered by ``best_first``, ascending, then by name and id.
-    """
-    names = rows.groupBy(group, "recipe_name").agg(
-        F.min_by(F.struct("recipe_id", "matched_tags"), F.struct(*best_first, "recipe_id")).alias("r"))
-    names = names.select(group, "recipe_name", "r.*")
-    line = Window.partitionBy(group).orderBy(*best_first, "recipe_name", "recipe_id")
+    return F.aggregate(tags, none, lambda sets, tag: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, tag))))
+
+
+def starts(tags: Column) -> Column:
+    """``lead, rest``: the first one or two tags of every subset, and the tags that may follow two."""
+    after = lambda n: F.slice(tags, n + 1, F.size(tags))
+    one = F.transform(tags, lambda a: F.struct(F.array(a).alias("lead"), F.slice(tags, 1, 0).alias("rest")))
+    two = F.transform(tags, lambda a, i: F.transform(
+        after(i + 1), lambda b, j: F.struct(F.array(a, b).alias("lead"), after(i + j + 2).alias("rest"))))
+    return F.concat(one, F.flatten(two))
+
+
+def _matches_by_set(likes: DataFrame, recipes: DataFrame, k: int) -> DataFrame:
+    """``asker, meal, place, recipe_id, matched_tags``: the ``k`` best names for each asker, by way of common sets of tags."""
+    spark = likes.sparkSession
+    made = likes.select("likes").union(recipes.select("tags")).agg(F.sum(F.pow(F.lit(2), F.size("likes")))).first()[0] or 0
+    # Sets take far more room than the rows they are made from, so these are dealt out by the number of sets.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(made) // SETS_PER_TASK)
+
+    def sets(rows: DataFrame, tags: str, *kept: str) -> DataFrame:
+        return (rows.select(*kept, F.inline(starts(F.col(tags)))).repartition(parts, "lead")
+                .select(*kept, "lead", F.explode(subsets(F.col("rest"))).alias("more")))
+
+    line = Window.partitionBy("lead", "more").orderBy("place")
+    index = (sets(recipes, "tags", "place", "recipe_id")
+             .groupBy("lead", "more", "place").agg(F.min("recipe_id").alias("recipe_id"))
+             .withColumn("n", F.row_number().over(line)).where(F.col("n") <= k)
+             .groupBy("lead", "more").agg(F.collect_list(F.struct("place", "recipe_id")).alias("found")))
+    found = (sets(likes, "likes", "asker").join(index.hint("shuffle_hash"), ["lead", "more"])
+             .select("asker", "found", (F.size("lead") + F.size("more")).alias("matched_tags")).repartition(parts, "asker"))
+    # k names that match so many tags leave no place for recipes that match fewer.
+    enough = F.max(F.when(F.size("found") == k, F.col("matched_tags"))).over(Window.partitionBy("asker"))
+    found = found.withColumn("enough", enough).where("enough is null or matched_tags >= enough")
+    whole_keys = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(whole_keys)
+    # Both sides of the join lie by ``lead`` already; they needn't be moved again by the whole set.
+    spark.conf.set(whole_keys, "false")
+    try:
+        return _first_names(found.select("asker", "matched_tags", F.inline("found")), k).checkpoint()
+    finally:
+        spark.conf.set(whole_keys, before)
+
+
+def _first_names(rows: DataFrame, k: int) -> DataFrame:
+    """Number the first ``k`` recipes of each asker as ``meal``; of equal names only the best match counts."""
+    names = rows.groupBy("asker", "place").agg(
+        F.max("matched_tags").alias("matched_tags"),
+        F.min_by("recipe_id", F.struct(-F.col("matched_tags"), "recipe_id")).alias("recipe_id"))
+    line = Window.partitionBy("asker").orderBy(F.desc("matched_tags"), "place")
     return names.withColumn("meal", F.row_number().over(line)).where(F.col("meal") <= k)
 
 
@@ -46,24 +85,24 @@ def best_matches(likes: DataFrame, recipes: DataFrame, k: int, widest: int = WID
     ``likes(likes)`` and ``recipes(recipe_id, recipe_name, tags)`` hold sorted arrays of
     distinct tag ids.
     """
-    narrow = recipes.where(F.size("tags") <= widest)
-    index = _first_names(
-        narrow.select("recipe_id", "recipe_name", F.explode(subsets(F.col("tags"))).alias("set"))
-        .withColumn("matched_tags", F.size("set")), "set", k).withColumn("full", F.col("meal") == k)
-    asked = likes.where(F.size("likes") <= widest).select("likes", F.explode(subsets(F.col("likes"))).alias("set"))
-    found = asked.join(index, "set").select("likes", "recipe_id", "recipe_name", "matched_tags", "full")
-    # k names that match so many tags leave no place for recipes that match fewer.
-    enough = F.max(F.when(F.col("full"), F.col("matched_tags"))).over(Window.partitionBy("likes"))
-    found = found.withColumn("enough", enough).where("enough is null or matched_tags >= enough").drop("full", "enough")
+    # Numbers stand for names, in the same order, and for arrays of likes.
+    names = (recipes.select("recipe_name").distinct().orderBy("recipe_name")
+             .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    askers = likes.withColumn("asker", F.monotonically_increasing_id()).checkpoint()
+    recipes = recipes.join(names, "recipe_name").select("place", "recipe_id", "tags").checkpoint()
+    narrow, few = recipes.where(F.size("tags") <= widest), askers.where(F.size("likes") <= widest)
 
     def by_tag(likes: DataFrame, recipes: DataFrame) -> DataFrame:
-        return (likes.select("likes", F.explode("likes").alias("tag"))
-                .join(recipes.select("recipe_id", "recipe_name", F.explode("tags").alias("tag")), "tag")
-                .groupBy("likes", "recipe_id", "recipe_name").agg(F.count("*").cast("int").alias("matched_tags")))
-
-    found = (found.unionByName(by_tag(likes, recipes.where(F.size("tags") > widest)))
-             .unionByName(by_tag(likes.where(F.size("likes") > widest), narrow)))
-    return _first_names(found, "likes", k, -F.col("matched_tags"))
+        return (likes.select("asker", F.explode("likes").alias("tag"))
+                .join(recipes.select("place", "recipe_id", F.explode("tags").alias("tag")), "tag")
+                .groupBy("asker", "place", "recipe_id").agg(F.count("*").cast("int").alias("matched_tags")))
+
+    found = _matches_by_set(few, narrow, k)
+    wide = recipes.where(F.size("tags") > widest), askers.where(F.size("likes") > widest)
+    if not all(x.isEmpty() for x in wide):
+        found = _first_names(found.drop("meal").unionByName(by_tag(askers, wide[0])).unionByName(by_tag(wide[1], narrow)), k)
+    return (found.join(names, "place").join(askers, "asker")
+            .select("likes", "meal", "recipe_id", "recipe_name", "matched_tags"))
 
 
 def _likes_and_recipes(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -3,9 +3,11 @@
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import menus, preferences, sites, supply
 from larder.sources.tables import SCHEMAS, Tables
@@ -72,6 +74,14 @@ def test_long_tag_lists_give_the_same_menus(spark, widest):
         (x, n, *meal) for x in likes for n, meal in enumerate(plain_menu(set(x), plain, 3), 1)}
 
 
+def test_sets_are_made_from_few_rows(spark):
+    tags = list(range(1, 13))
+    rows = spark.createDataFrame([(tags,)], "tags array<bigint>").select(F.inline(menus.starts(F.col("tags"))))
+    made = [tuple(r.lead + r.more) for r in rows.select("lead", F.explode(menus.subsets(F.col("rest"))).alias("more")).collect()]
+    assert rows.count() == 78 and len(made) == 4095
+    assert set(made) == {x for n in tags for x in combinations(tags, n)}
+
+
 def miles(points, places):
     a, b = np.radians(np.array(points))[:, None], np.radians(np.array(places))[None]
     h = np.sin((b - a)[..., 0] / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((b - a)[..., 1] / 2) ** 2
